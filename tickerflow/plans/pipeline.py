@@ -65,7 +65,7 @@ def newest_responses(responses: DataFrame, order: tuple[str, ...] = ("run_date",
     keys = accepted.select("symbol", *order, "response_id")
     winners = newest_keys(keys, "symbol", list(order), "response_id").checkpoint(eager=True)
     chosen = parse_responses(keep_ids(src, winners, "response_id")).dropDuplicates(["response_id"])
-    docs = chosen.select("symbol", "response_id", "run_date", "payload", "doc")
+    docs = chosen.select("symbol", "response_id", "run_date", "fetched_at", "payload", "doc")
     return Selection(docs=docs, rejects=rejects)
 
 
@@ -87,7 +87,7 @@ def newest_documents(
     keys = judged.filter(F.col("reason").isNull()).select("symbol", *order, "payload_id")
     winners = newest_keys(keys, "symbol", list(order), "payload_id").checkpoint(eager=True)
     chosen = parse_documents(keep_ids(src, winners, "payload_id"))
-    docs = chosen.select("symbol", "payload_id", "run_date", "payload", "doc")
+    docs = chosen.select("symbol", "payload_id", "run_date", "landed_at", "payload", "doc")
     return Selection(docs=docs, rejects=rejects)
 
 
