@@ -147,3 +147,13 @@ def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     from tickerflow.plans.reconcile import reconcile
 
     return reconcile(table(spark, tables, "formatted_files"), table(spark, tables, "warehouse_rows"))
+
+
+def fetch_charts(spark: SparkSession, tables: str, timeout: float = 5.0) -> DataFrame:
+    """Fetches every active symbol's chart from every enabled endpoint, keeping status, body and error."""
+    from tickerflow.plans.symbols import active_symbols
+    from tickerflow.sources.fetch import chart_requests
+    from tickerflow.sources.fetch import fetch_charts as fetch
+
+    requests = chart_requests(active_symbols(table(spark, tables, "tickers")), table(spark, tables, "api_endpoints"))
+    return fetch(requests, timeout=timeout, partitions=spark.sparkContext.defaultParallelism)
