@@ -132,7 +132,10 @@ def list_store(spark: SparkSession, uri: str) -> DataFrame:
     """Listing of a formatted area on any Hadoop file system: one row per file.
 
     Only file metadata is read (the content column is pruned); ``path`` is made
-    relative to the area's root folder, as in a recorded listing.
+    relative to the area's root folder, as in a recorded listing.  Spark's file
+    sources skip hidden files, so markers such as ``_SUCCESS`` and ``.crc``
+    files do not appear: ``has_success`` is only meaningful for listings that
+    record them.
     """
     root_name = uri.rstrip("/").rsplit("/", 1)[-1]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
