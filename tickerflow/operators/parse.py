@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from tickerflow.schemas import ENVELOPE_DDL, JSON_OPTIONS, MEASURES, PAYLOAD_DDL
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds ``columns`` through a one-row generator, so each is evaluated once per row.
+
+    Catalyst pushes a filter below the projection that computes the columns it
+    tests, copying the computing expressions into the filter without weighing
+    their cost; for a JSON parse that means parsing every body again for each
+    reference.  A filter cannot cross a generator on the generated columns, so
+    the parse stays where it is, inside the same narrow stage.
+    """
+    fields = [col.alias(name) for name, col in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def _envelope(body: Column) -> Column:
     return F.from_json(body, ENVELOPE_DDL, JSON_OPTIONS)
 
@@ -101,11 +114,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     callers decide which to carry on; the body itself is usually dropped right
     after this step.  Envelope and document are each parsed once per row.
     """
-    env = responses.withColumn("_env", _envelope(F.col("body")))
+    env = computed_once(responses, _env=_envelope(F.col("body")))
     with_payload = env.withColumn("payload", _first_of(F.col("_env"))).withColumn(
         "_env_reason", envelope_reason(F.col("body"), F.col("_env"))
     )
-    with_doc = with_payload.drop("_env").withColumn("doc", parse_document(F.col("payload")))
+    with_doc = computed_once(with_payload.drop("_env"), doc=parse_document(F.col("payload")))
     return (
         with_doc.withColumn(
             "reason", F.coalesce(F.col("_env_reason"), document_reason(F.col("payload"), F.col("doc")))
@@ -120,7 +133,7 @@ def parse_documents(documents: DataFrame, text_col: str = "payload") -> DataFram
 
     A stored document is the chart payload itself, with no envelope.
     """
-    with_doc = documents.withColumn("doc", parse_document(F.col(text_col)))
+    with_doc = computed_once(documents, doc=parse_document(F.col(text_col)))
     return with_doc.withColumn("reason", document_reason(F.col(text_col), F.col("doc"))).withColumn(
         "symbol", document_symbol(F.col("doc"))
     )

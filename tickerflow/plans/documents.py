@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.json import normalize_json
 from tickerflow.operators.flatten import format_documents
-from tickerflow.operators.parse import parse_documents
+from tickerflow.operators.parse import computed_once, parse_documents
 from tickerflow.schemas import MEASURES, QUOTE_TYPE
 
 
@@ -37,7 +37,7 @@ def typed_documents(landed: DataFrame) -> DataFrame:
 
 def normalized_documents(landed: DataFrame) -> DataFrame:
     """Each document that is JSON, rewritten on one line with every field kept."""
-    out = landed.select("payload_id", normalize_json(F.col("payload")).alias("doc"))
+    out = computed_once(landed.select("payload_id"), doc=normalize_json(F.col("payload")))
     return out.filter(F.col("doc").isNotNull())
 
 

@@ -52,20 +52,24 @@ def newest_responses(responses: DataFrame, order: tuple[str, ...] = ("run_date",
     """Per storage symbol, the accepted response that is newest by ``order`` then id.
 
     With ``symbol`` only that symbol (compared exactly) is considered.
-    Repeated copies of a response count once.
+    Repeated copies of a response count once.  Every body is parsed once into
+    a narrow, checkpointed fact table (ids, keys, reason, and the body only for
+    rejected responses); winners are parsed a second time, alone.
     """
     src = responses.select(*RESPONSE_COLUMNS)
     judged = parse_responses(src)
-    rejects = judged.filter(F.col("reason").isNotNull()).select(
-        "response_id", "run_date", "requested_symbol", "fetched_at", "reason", "body"
-    ).dropDuplicates(["response_id"])
-    accepted = judged.filter(F.col("reason").isNull())
+    facts = judged.select(
+        "response_id", "run_date", "requested_symbol", "fetched_at", "symbol", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+    ).checkpoint(eager=True)
+    rejects = facts.filter(F.col("reason").isNotNull()).drop("symbol").dropDuplicates(["response_id"])
+    accepted = facts.filter(F.col("reason").isNull())
     if symbol is not None:
         accepted = accepted.filter(F.col("symbol") == F.lit(symbol))
     keys = accepted.select("symbol", *order, "response_id")
     winners = newest_keys(keys, "symbol", list(order), "response_id").checkpoint(eager=True)
     chosen = parse_responses(keep_ids(src, winners, "response_id")).dropDuplicates(["response_id"])
-    docs = chosen.select("symbol", "response_id", "run_date", "fetched_at", "payload", "doc")
+    docs = chosen.select("symbol", "response_id", "run_date", "fetched_at", "payload", "doc").checkpoint(eager=True)
     return Selection(docs=docs, rejects=rejects)
 
 
@@ -74,20 +78,24 @@ def newest_documents(
 ) -> Selection:
     """Per storage symbol, the accepted stored document that is newest by ``order`` then id.
 
-    With ``only_latest_run``, only documents of the greatest ``run_date`` count.
+    With ``only_latest_run``, only documents of the greatest ``run_date``
+    count.  As for responses, every document is judged once and winners are
+    parsed again alone.
     """
     src = landed.select(*DOCUMENT_COLUMNS)
     if only_latest_run:
         latest = src.agg(F.max("run_date")).first()[0]
         src = src.filter(F.col("run_date") == F.lit(latest))
     judged = parse_documents(src)
-    rejects = judged.filter(F.col("reason").isNotNull()).select(
-        "payload_id", "run_date", "object_key", "reason", "payload"
-    )
-    keys = judged.filter(F.col("reason").isNull()).select("symbol", *order, "payload_id")
+    facts = judged.select(
+        "payload_id", "run_date", "landed_at", "object_key", "symbol", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+    ).checkpoint(eager=True)
+    rejects = facts.filter(F.col("reason").isNotNull()).drop("symbol", "landed_at")
+    keys = facts.filter(F.col("reason").isNull()).select("symbol", *order, "payload_id")
     winners = newest_keys(keys, "symbol", list(order), "payload_id").checkpoint(eager=True)
     chosen = parse_documents(keep_ids(src, winners, "payload_id"))
-    docs = chosen.select("symbol", "payload_id", "run_date", "landed_at", "payload", "doc")
+    docs = chosen.select("symbol", "payload_id", "run_date", "landed_at", "payload", "doc").checkpoint(eager=True)
     return Selection(docs=docs, rejects=rejects)
 
 

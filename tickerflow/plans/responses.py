@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.symbols import clean_symbol
-from tickerflow.operators.parse import document_symbol, envelope_reason, first_result, parse_responses
+from tickerflow.operators.parse import (
+    computed_once,
+    document_symbol,
+    envelope_reason,
+    first_result,
+    parse_responses,
+)
 from tickerflow.operators.select import BROADCAST_ROW_LIMIT
 
 
@@ -46,11 +52,10 @@ def extract_symbols(responses: DataFrame) -> DataFrame:
     give a row.  The symbol is read with a schema holding ``meta.symbol``
     alone, so a type break elsewhere in the document does not hide it.
     """
-    slim = responses.select(
-        "response_id",
-        "requested_symbol",
-        envelope_reason(F.col("body")).alias("_env_reason"),
-        first_result(F.col("body")).alias("_payload"),
+    slim = computed_once(
+        responses.select("response_id", "requested_symbol", "body"),
+        _env_reason=envelope_reason(F.col("body")),
+        _payload=first_result(F.col("body")),
     ).filter(F.col("_env_reason").isNull())
     meta = F.from_json(F.col("_payload"), "meta struct<symbol: variant>", {"mode": "PERMISSIVE"})
     out = slim.select("response_id", "requested_symbol", document_symbol(meta).alias("symbol"))
