@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerflow.functions.json import health_is_available
-from tickerflow.operators.parse import first_result, parse_documents, parse_responses
+from tickerflow.operators.parse import first_result, judge_responses, parse_documents, parse_responses
 from tickerflow.plans.documents import format_landed
 
 ACCEPTED = [
@@ -153,3 +153,14 @@ def test_first_result_keeps_the_whole_first_document(spark):
 def test_availability_gate(spark, body, available):
     df = spark.createDataFrame([(body,)], "body string")
     assert df.select(health_is_available(F.col("body")).alias("a")).first().a is available
+
+
+def test_one_parse_judging_equals_the_two_step_path(spark):
+    bodies = [b for b, _, _ in ENVELOPES]
+    bodies += ['{"chart":{"result":[%s]}}' % d for d, _ in REJECTED if d.startswith("{")]
+    bodies += ['{"chart":{"result":[%s, {"meta": 5}]}}' % ACCEPTED[0], '{"chart":{"result":[null]}}', '{"chart":5}']
+    rows = [(i, dt.date(2024, 1, 2), "X", dt.datetime(2024, 1, 2), b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "response_id bigint, run_date date, requested_symbol string, fetched_at timestamp, body string")
+    fast = {r.response_id: (r.reason, r.symbol) for r in judge_responses(df).collect()}
+    exact = {r.response_id: (r.reason, r.symbol) for r in parse_responses(df).collect()}
+    assert fast == exact

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.schemas import ENVELOPE_DDL, JSON_OPTIONS, MEASURES, PAYLOAD_DDL
+from tickerflow.schemas import ENVELOPE_DDL, JSON_OPTIONS, MEASURES, PAYLOAD_DDL, TYPED_ENVELOPE_DDL
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -82,7 +82,7 @@ def _field_is_null(name: str):
     return lambda q: q[name].isNull()
 
 
-def document_reason(text: Column, doc: Column) -> Column:
+def document_reason(text: Column, doc: Column, corrupt: Column | None = None) -> Column:
     """First reason a chart document cannot yield bars, NULL when it can.
 
     Precedence: ``malformed`` (not JSON, not an object, or a type break),
@@ -93,12 +93,13 @@ def document_reason(text: Column, doc: Column) -> Column:
     sym = doc["meta"]["symbol"]
     sym_type = F.schema_of_variant(sym)
     quote = doc["indicators"]["quote"]
+    corrupt = doc["_corrupt_record"].isNotNull() if corrupt is None else corrupt
     missing_measure = None
     for m in MEASURES:
         absent_everywhere = F.forall(quote, _field_is_null(m))
         missing_measure = absent_everywhere if missing_measure is None else (missing_measure | absent_everywhere)
     return (
-        F.when(text.isNull() | doc.isNull() | doc["_corrupt_record"].isNotNull(), F.lit("malformed"))
+        F.when(text.isNull() | doc.isNull() | corrupt, F.lit("malformed"))
         .when(sym.isNotNull() & ~sym_type.isin("STRING", "VOID"), F.lit("malformed"))
         .when(sym.isNull() | (sym_type == "VOID"), F.lit("no_symbol"))
         .when(doc["timestamp"].isNull(), F.lit("no_timestamp"))
@@ -128,6 +129,36 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Adds ``symbol`` and ``reason`` to chart responses, parsing each body once.
+
+    The envelope is read with every result element typed as a document, so
+    the first document is judged straight from the body without being copied
+    out as text and parsed again.  Rows that this typed read flags (about one
+    in twenty: bad JSON, a shape break anywhere in the envelope) are judged by
+    the exact two-step path instead, so the result equals ``parse_responses``.
+    """
+    typed = computed_once(responses, _typed=F.from_json(F.col("body"), TYPED_ENVELOPE_DDL, JSON_OPTIONS))
+    clean = F.col("_typed").isNotNull() & F.col("_typed._corrupt_record").isNull()
+    result = F.col("_typed.chart.result")
+    first = F.get(result, 0)
+    fast_reason = (
+        F.when(F.col("body").isNull(), F.lit("malformed"))
+        .when(result.isNull() | (F.size(result) == 0), F.lit("no_result"))
+        .otherwise(document_reason(F.lit(""), first, corrupt=F.lit(False)))
+    )
+    exact = F.col("body")
+    slow_payload = first_result(exact)
+    slow_doc = parse_document(slow_payload)
+    slow_reason = F.coalesce(envelope_reason(exact), document_reason(slow_payload, slow_doc))
+    judged = computed_once(
+        typed,
+        reason=F.when(clean, fast_reason).otherwise(slow_reason),
+        symbol=F.when(clean, document_symbol(first)).otherwise(document_symbol(slow_doc)),
+    )
+    return judged.drop("_typed")
+
+
 def parse_documents(documents: DataFrame, text_col: str = "payload") -> DataFrame:
     """Adds ``doc`` (typed), ``symbol`` and ``reason`` to stored chart documents.
 

@@ -37,8 +37,8 @@ def typed_documents(landed: DataFrame) -> DataFrame:
 
 def normalized_documents(landed: DataFrame) -> DataFrame:
     """Each document that is JSON, rewritten on one line with every field kept."""
-    out = computed_once(landed.select("payload_id"), doc=normalize_json(F.col("payload")))
-    return out.filter(F.col("doc").isNotNull())
+    out = computed_once(landed.select("payload_id", "payload"), doc=normalize_json(F.col("payload")))
+    return out.filter(F.col("doc").isNotNull()).select("payload_id", "doc")
 
 
 def quote_shapes(landed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators.flatten import format_documents
-from tickerflow.operators.parse import parse_documents, parse_responses
+from tickerflow.operators.parse import judge_responses, parse_documents, parse_responses
 from tickerflow.operators.select import keep_ids, newest_keys
 from tickerflow.schemas import BAR_COLUMNS
 from tickerflow.sinks import files, warehouse
@@ -57,7 +57,7 @@ def newest_responses(responses: DataFrame, order: tuple[str, ...] = ("run_date",
     rejected responses); winners are parsed a second time, alone.
     """
     src = responses.select(*RESPONSE_COLUMNS)
-    judged = parse_responses(src)
+    judged = judge_responses(src)
     facts = judged.select(
         "response_id", "run_date", "requested_symbol", "fetched_at", "symbol", "reason",
         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),

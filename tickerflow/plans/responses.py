@@ -16,7 +16,7 @@ from tickerflow.operators.parse import (
     document_symbol,
     envelope_reason,
     first_result,
-    parse_responses,
+    judge_responses,
 )
 from tickerflow.operators.select import BROADCAST_ROW_LIMIT
 
@@ -67,7 +67,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 
     One row per ``response_id``; ``reason`` is NULL for accepted responses.
     """
-    parsed = parse_responses(responses.select("response_id", "run_date", "requested_symbol", "fetched_at", "body"))
+    parsed = judge_responses(responses.select("response_id", "run_date", "requested_symbol", "fetched_at", "body"))
     slim = parsed.select("response_id", "run_date", "requested_symbol", "fetched_at", "symbol", "reason")
     return slim.dropDuplicates(["response_id"])
 
@@ -79,7 +79,7 @@ def rejected_responses(responses: DataFrame, keep_body: bool = False) -> DataFra
     quarantine store; the report itself carries only narrow columns.
     """
     cols = ["response_id", "run_date", "requested_symbol", "reason"] + (["body"] if keep_body else [])
-    parsed = parse_responses(responses.select("response_id", "run_date", "requested_symbol", "body"))
+    parsed = judge_responses(responses.select("response_id", "run_date", "requested_symbol", "body"))
     rejected = parsed.filter(F.col("reason").isNotNull()).select(*cols)
     return rejected.dropDuplicates(["response_id"])
 

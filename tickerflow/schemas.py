@@ -27,6 +27,16 @@ PAYLOAD_DDL = (
 # as its JSON text so that the first document survives whole.
 ENVELOPE_DDL = "chart struct<result: array<string>>, _corrupt_record string"
 
+# The same envelope with every result element typed as a document, for judging
+# responses in one parse.  A type break in any element (not only the first)
+# flags the row, which is then judged exactly by the two-step path.
+DOCUMENT_TYPE_DDL = (
+    "struct<meta: struct<symbol: variant>, timestamp: array<bigint>, "
+    "indicators: struct<quote: array<struct<close: array<double>, high: array<double>, "
+    "low: array<double>, open: array<double>, volume: array<bigint>>>>>"
+)
+TYPED_ENVELOPE_DDL = f"chart struct<result: array<{DOCUMENT_TYPE_DDL}>>, _corrupt_record string"
+
 # Typed quote block and document, as exposed to callers after validation.
 QUOTE_TYPE = T.ArrayType(
     T.StructType(
