@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.json import health_is_available
 from tickerflow.operators.parse import first_result, judge_responses, parse_documents, parse_responses
-from tickerflow.plans.documents import format_landed
+from tickerflow.plans.documents import format_landed, format_outcomes, split_outcomes
 
 ACCEPTED = [
     '{"meta":{"symbol":"PLAIN"},"timestamp":[1704205800,1704292200],"indicators":{"quote":[{"close":[10.5,11.0],"high":[11.0,11.5],"low":[9.5,10.25],"open":[10.0,10.5],"volume":[100,3000000000]}]}}',
@@ -164,3 +164,11 @@ def test_one_parse_judging_equals_the_two_step_path(spark):
     fast = {r.response_id: (r.reason, r.symbol) for r in judge_responses(df).collect()}
     exact = {r.response_id: (r.reason, r.symbol) for r in parse_responses(df).collect()}
     assert fast == exact
+
+
+def test_one_pass_outcomes_split_into_bars_rejects_and_empty_symbols(spark):
+    docs = ACCEPTED + [d for d, _ in REJECTED]
+    bars, rejects, emptied = split_outcomes(format_outcomes(_landed(spark, docs)))
+    assert _bars(bars) == sorted(EXPECTED_UTC, key=repr)
+    assert sorted(r.reason for r in rejects.collect()) == sorted(r for _, r in REJECTED)
+    assert [r.symbol for r in emptied.collect()] == ["EMPTY"]

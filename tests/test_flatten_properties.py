@@ -11,8 +11,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickerflow.jobs import reports
-from tickerflow.plans.documents import format_landed
+from tickerflow.plans.documents import format_landed, format_outcomes
 
 MEASURES = ("close", "high", "low", "open", "volume")
 
@@ -54,10 +53,12 @@ def test_flattening_matches_zip_longest(spark, docs):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_format_prices_plan_is_narrow(spark, sf0001):
+def test_formatting_plan_is_narrow(spark, sf0001):
+    landed = spark.read.parquet(f"{sf0001}/landed_payloads.parquet")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        reports.format_prices(spark, sf0001).explain(mode="formatted")
+        format_outcomes(landed).explain(mode="formatted")
+        format_landed(landed)[0].explain(mode="formatted")
     plan = out.getvalue()
     assert "Exchange" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):

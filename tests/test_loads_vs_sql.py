@@ -9,8 +9,10 @@ import pytest
 from tests.compare import assert_same_rows
 from tickerflow.jobs import loads
 from tickerflow.jobs import loads_sql as sql
+from tickerflow.jobs import reports_sql
 
 CASES = [
+    (loads.format_prices, reports_sql.DOCUMENT_BARS_SQL),
     (loads.list_formatted_files, sql.LIST_FORMATTED_FILES_SQL),
     (loads.read_formatted_csv, sql.READ_FORMATTED_CSV_SQL),
     (loads.write_formatted_csv, sql.WRITE_FORMATTED_CSV_SQL),

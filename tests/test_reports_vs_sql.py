@@ -24,7 +24,6 @@ CASES = [
     (reports.unfetched_symbols, sql.UNFETCHED_SYMBOLS_SQL),
     (reports.reject_bad_documents, sql.REJECTED_DOCUMENTS_SQL),
     (reports.quote_shape_audit, sql.QUOTE_SHAPES_SQL),
-    (reports.format_prices, sql.DOCUMENT_BARS_SQL),
 ]
 
 

@@ -44,15 +44,22 @@ def land_raw_json(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select("symbol", raw_key(F.col("symbol")).alias("object_key"), "document")
 
 
+def format_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """The formatting job: bars of every accepted stored document, with their UTC date.
+
+    Documents are read with the declared schema in one pass; bars are written
+    as headed CSV per symbol, rejected documents go to the quarantine store
+    with their reason, and the bars are returned.
+    """
+    stores = Stores.under(new_run_dir(spark, "format"))
+    bars, _ = pipeline.format_and_store(table(spark, tables, "landed_payloads"), stores)
+    return bars.select("payload_id", *BAR_OUTPUT)
+
+
 def write_formatted_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Writes the bars of every accepted stored document as headed CSV per symbol; returns them read back."""
-    from tickerflow.plans.documents import format_landed
-
     stores = Stores.under(new_run_dir(spark, "formatted"))
-    landed = table(spark, tables, "landed_payloads")
-    bars, _ = format_landed(landed)
-    bars = bars.checkpoint(eager=True)
-    files.write_formatted(bars.drop("payload_id"), stores.formatted)
+    pipeline.format_and_store(table(spark, tables, "landed_payloads"), stores)
     return formatted_csv.read_store(spark, stores.formatted).select(*BAR_OUTPUT)
 
 
@@ -62,8 +69,9 @@ def list_formatted_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_formatted_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed bars of every CSV part; files holding a bad line give no rows."""
-    rows, _ = formatted_csv.parse_parts(table(spark, tables, "formatted_files").select("file_id", "path", "content"))
+    """Typed bars of every CSV part; files holding a bad line give no rows and are reported."""
+    rows, refused = formatted_csv.parse_parts(table(spark, tables, "formatted_files").select("file_id", "path", "content"))
+    refused.write.parquet(f"{new_run_dir(spark, 'refused-files')}/report")
     return rows
 
 

@@ -1,4 +1,8 @@
-"""Read-only jobs: symbol lists, paths, gate decisions and quality reports."""
+"""Report jobs: symbol lists, paths, gate decisions, validation and quality reports.
+
+They read the input tables and return a DataFrame; the validation report
+also keeps the rejected bodies in a quarantine store.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.jobs.common import table
 from tickerflow.plans import documents, health, responses, symbols
+from tickerflow.plans.pipeline import quarantine
+from tickerflow.storage import new_run_dir
 
 
 def active_symbols(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,8 +57,10 @@ def extract_symbol(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reject_bad_payloads(spark: SparkSession, tables: str) -> DataFrame:
-    """Chart responses set aside, each with its reason."""
-    return responses.rejected_responses(table(spark, tables, "chart_responses"))
+    """Chart responses set aside, each with its reason; the bodies go to a quarantine store."""
+    rejected = responses.rejected_responses(table(spark, tables, "chart_responses"), keep_body=True).checkpoint(eager=True)
+    quarantine(rejected, f"{new_run_dir(spark, 'quarantine')}/responses")
+    return rejected.drop("body")
 
 
 def rejects_by_reason(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,9 +97,3 @@ def payload_json_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 def quote_shape_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Array lengths per quote block of every stored document."""
     return documents.quote_shapes(table(spark, tables, "landed_payloads"))
-
-
-def format_prices(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily bars of every accepted stored document, with their UTC date."""
-    bars, _ = documents.format_landed(table(spark, tables, "landed_payloads"))
-    return bars.select("payload_id", "symbol", "timestamp", "close", "high", "low", "open", "volume", "date")

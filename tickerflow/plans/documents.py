@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.json import normalize_json
-from tickerflow.operators.flatten import format_documents
+from tickerflow.functions.dates import epoch_to_local_date, epoch_to_utc_date
+from tickerflow.operators.flatten import format_documents, zip_price_arrays
 from tickerflow.operators.parse import computed_once, parse_documents
-from tickerflow.schemas import MEASURES, QUOTE_TYPE
+from tickerflow.schemas import BAR_COLUMNS, MEASURES, QUOTE_TYPE
 
 
 def rejected_documents(landed: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -72,6 +73,59 @@ def quote_shapes(landed: DataFrame) -> DataFrame:
     return out.withColumn("aligned", F.coalesce(all_set & same, F.lit(False)))
 
 
+def format_outcomes(landed: DataFrame, tz: str | None = None) -> DataFrame:
+    """Everything one formatting pass learns about stored documents, in one table.
+
+    One row per bar of each accepted document (``bar`` is its position), one
+    row per accepted document without bars (``bar`` NULL) and one row per
+    rejected document (``reason`` set, ``payload`` kept for quarantine).  A
+    single parse feeds all three, so a job that writes bars, quarantines
+    rejects and empties folders reads the documents once; checkpoint the
+    result when more than one of them is used.
+    """
+    parsed = parse_documents(landed.select("payload_id", "run_date", "object_key", "payload"))
+    keep = ("payload_id", "run_date", "object_key", "symbol", "reason")
+    accepted = F.col("reason").isNull()
+    blocks = parsed.select(
+        *keep,
+        F.when(~accepted, F.col("payload")).alias("payload"),
+        F.col("doc.timestamp").alias("timestamp"),
+        F.posexplode_outer(F.when(accepted, F.col("doc.indicators.quote"))).alias("_q", "quote"),
+    )
+    q = F.col("quote")
+    zipped = F.when(
+        F.col("_q").isNotNull(),
+        zip_price_arrays(F.col("timestamp"), q["close"], q["high"], q["low"], q["open"], q["volume"]),
+    )
+    # A rejected document gives exactly one row (both generators are outer);
+    # an accepted document without bars gives one row per empty quote block.
+    rows = blocks.select(*keep, "payload", F.posexplode_outer(zipped).alias("bar", "_b"))
+    rows = rows.select(*keep, "payload", "bar", *[F.col("_b")[c].alias(c) for c in BAR_COLUMNS[:-1]])
+    date = epoch_to_utc_date(F.col("timestamp")) if tz is None else epoch_to_local_date(F.col("timestamp"), tz)
+    return rows.withColumn("date", date)
+
+
+def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(bars, rejects, emptied)`` of a formatting outcome table.
+
+    ``emptied`` lists accepted symbols that have no bar at all.
+    """
+    bars = outcomes.filter(F.col("reason").isNull() & F.col("bar").isNotNull()).select(
+        "payload_id", "symbol", *BAR_COLUMNS
+    )
+    rejects = outcomes.filter(F.col("reason").isNotNull()).select(
+        "payload_id", "run_date", "object_key", "reason", "payload"
+    )
+    emptied = (
+        outcomes.filter(F.col("reason").isNull())
+        .groupBy("symbol")
+        .agg(F.max(F.col("bar").isNotNull()).alias("_has_bars"))
+        .filter(~F.col("_has_bars"))
+        .select("symbol")
+    )
+    return bars, rejects, emptied
+
+
 def format_landed(landed: DataFrame, tz: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Bars of every accepted stored document, and the rejected documents.
 

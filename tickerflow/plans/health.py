@@ -31,9 +31,9 @@ def gate_by_day(health: DataFrame, endpoints: DataFrame) -> DataFrame:
         F.count(F.when(F.col("available"), F.lit(1))).alias("available_probes"),
         F.min(F.when(F.col("available"), F.col("checked_at"))).alias("first_available_at"),
     )
-    if endpoints.count() > MAX_ENDPOINTS:
-        raise ValueError("endpoint table too large to broadcast")
-    hosts = F.broadcast(endpoints.select("endpoint_id", "host"))
+    hosts = endpoints.select("endpoint_id", "host")
+    if endpoints.count() <= MAX_ENDPOINTS:
+        hosts = F.broadcast(hosts)
     return daily.join(hosts, on="endpoint_id", how="left").select(
         "endpoint_id",
         "day",

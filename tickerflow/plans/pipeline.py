@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators.flatten import format_documents
+from tickerflow.plans.documents import format_outcomes, split_outcomes
 from tickerflow.operators.parse import judge_responses, parse_documents, parse_responses
 from tickerflow.operators.select import keep_ids, newest_keys
 from tickerflow.schemas import BAR_COLUMNS
@@ -138,6 +139,19 @@ def quarantine(rejects: DataFrame, uri: str) -> None:
     )
 
 
+def format_and_store(landed: DataFrame, stores: Stores, tz: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Formats stored documents in one pass: CSV per symbol, quarantined rejects.
+
+    Returns ``(bars, rejects)``, both read from one checkpointed outcome
+    table.  Accepted symbols without any bar get their CSV folder emptied.
+    """
+    outcomes = format_outcomes(landed, tz).checkpoint(eager=True)
+    bars, rejects, emptied = split_outcomes(outcomes)
+    files.write_formatted(bars.drop("payload_id"), stores.formatted, emptied=emptied)
+    quarantine(rejects, stores.quarantine)
+    return bars, rejects
+
+
 def land_and_format(selection: Selection, stores: Stores, tz: str | None = None) -> DataFrame:
     """Lands the selected documents, writes their bars as CSV and returns the bars.
 
@@ -213,6 +227,7 @@ def refresh_from_documents(
     A symbol whose newest document has no bars ends with none.
     """
     selection = newest_documents(landed, only_latest_run=latest_run_only)
+    quarantine(selection.rejects, stores.quarantine)
     bars = bars_of(selection).checkpoint(eager=True)
     if replace == "all":
         warehouse.replace_all(spark, table, bars, stores.versions)

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from tickerflow.functions.paths import escape_path_segment
 from tickerflow.schemas import BAR_COLUMNS, BAR_SCHEMA
 
-# Symbols whose folder must be emptied are listed on the driver; refuse lists
-# that are not small.
-MAX_EMPTIED_SYMBOLS = 100_000
-
-
 def land_raw(documents: DataFrame, uri: str) -> None:
     """Writes each symbol's document as one UTF-8 JSON line under ``<uri>/symbol=E/``.
 
@@ -42,7 +37,9 @@ def write_formatted(bars: DataFrame, uri: str, emptied: DataFrame | None = None)
 
     ``emptied`` lists symbols (column ``symbol``) that were accepted but have
     no bars; their folders are replaced by a header-only file, so old bars do
-    not survive a newer, empty snapshot.
+    not survive a newer, empty snapshot.  A partitioned write cannot produce a
+    folder without rows, so each such folder is overwritten by its own small
+    write; names are streamed to the driver one partition at a time.
     """
     (
         bars.select(*BAR_COLUMNS, "symbol")
@@ -57,8 +54,6 @@ def write_formatted(bars: DataFrame, uri: str, emptied: DataFrame | None = None)
     if emptied is None:
         return
     names = emptied.select(escape_path_segment(F.col("symbol")).alias("e")).distinct()
-    if names.count() > MAX_EMPTIED_SYMBOLS:
-        raise ValueError("too many symbols to empty one by one")
     spark = bars.sparkSession
     empty = spark.createDataFrame([], BAR_SCHEMA)
     for row in names.toLocalIterator():
