@@ -7,7 +7,6 @@ also keeps the rejected bodies in a quarantine store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerflow.jobs.common import table
 from tickerflow.plans import documents, health, responses, symbols
