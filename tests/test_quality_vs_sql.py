@@ -14,6 +14,7 @@ CASES = [
     (quality.duplicate_bars, sql.DUPLICATE_BARS_SQL),
     (quality.bar_gaps, sql.BAR_GAPS_SQL),
     (quality.snapshot_restatements, sql.SNAPSHOT_RESTATEMENTS_SQL),
+    (quality.price_sanity, sql.PRICE_SANITY_SQL),
 ]
 
 

@@ -23,3 +23,8 @@ def snapshot_restatements(spark: SparkSession, tables: str) -> DataFrame:
     """Bars whose values changed between accepted stored snapshots of a symbol."""
     bars, _ = format_landed(table(spark, tables, "landed_payloads"))
     return quality.restated_bars(bars)
+
+
+def price_sanity(spark: SparkSession, tables: str) -> DataFrame:
+    """Warehouse bars whose prices contradict each other or whose volume is negative."""
+    return quality.price_breaks(table(spark, tables, "warehouse_rows"))

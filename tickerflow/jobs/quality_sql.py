@@ -25,3 +25,17 @@ SELECT symbol, "timestamp", count(DISTINCT payload_id) AS snapshots,
 FROM bars WHERE "timestamp" IS NOT NULL
 GROUP BY symbol, "timestamp"
 HAVING count(DISTINCT {{'close': "close", 'high': high, 'low': low, 'open': "open", 'volume': volume}}) > 1"""
+
+PRICE_SANITY_SQL = """
+WITH flagged AS (
+  SELECT *, list_filter([
+      CASE WHEN high < low THEN 'high_below_low' END,
+      CASE WHEN high < "open" THEN 'high_below_open' END,
+      CASE WHEN high < "close" THEN 'high_below_close' END,
+      CASE WHEN low > "open" THEN 'low_above_open' END,
+      CASE WHEN low > "close" THEN 'low_above_close' END,
+      CASE WHEN volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS r
+  FROM warehouse_rows
+)
+SELECT symbol, "timestamp", "close", high, low, "open", volume, "date", array_to_string(r, ',') AS rules
+FROM flagged WHERE len(r) > 0"""

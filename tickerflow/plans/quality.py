@@ -56,3 +56,23 @@ def restated_bars(bars: DataFrame) -> DataFrame:
         F.max("close").alias("max_close"),
     )
     return per_bar.filter(F.col("versions") > 1)
+
+
+def price_breaks(rows: DataFrame) -> DataFrame:
+    """Bars whose prices contradict each other or whose volume is negative.
+
+    A bar breaks when its high is below its low, open or close, when its low
+    is above its open or close, or when its volume is below zero.  Missing
+    values never break a rule; the failed rules are listed per bar.
+    """
+    rules = {
+        "high_below_low": F.col("high") < F.col("low"),
+        "high_below_open": F.col("high") < F.col("open"),
+        "high_below_close": F.col("high") < F.col("close"),
+        "low_above_open": F.col("low") > F.col("open"),
+        "low_above_close": F.col("low") > F.col("close"),
+        "negative_volume": F.col("volume") < 0,
+    }
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
+    flagged = rows.select("symbol", *BAR_COLUMNS, broken.alias("rules"))
+    return flagged.filter(F.size("rules") > 0).withColumn("rules", F.array_join("rules", ","))
