@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<tables>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+def table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` stored as ``<tables>/<name>.parquet``.
+
+    With ``spread``, a scan that yields fewer partitions than the session's
+    default parallelism (one large file that cannot be split, say) is spread
+    round-robin over that many partitions, so that CPU-heavy parsing uses every
+    core.  Scans that already have enough partitions are left as they are, so
+    large inputs never pay for a shuffle here.
+    """
+    df = spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

@@ -38,7 +38,7 @@ def _attach_warehouse(spark: SparkSession, tables: str, with_rows: bool = True)
 def land_raw_json(spark: SparkSession, tables: str) -> DataFrame:
     """Lands each symbol's newest accepted chart document as one JSON line; returns the store."""
     stores = Stores.under(new_run_dir(spark, "land-raw"))
-    selection = pipeline.newest_responses(table(spark, tables, "chart_responses"))
+    selection = pipeline.newest_responses(table(spark, tables, "chart_responses", spread=True))
     files.land_raw(selection.docs.select("symbol", F.col("payload").alias("document")), stores.raw)
     stored = raw_store.read_raw(spark, stores.raw)
     return stored.select("symbol", raw_key(F.col("symbol")).alias("object_key"), "document")
@@ -52,25 +52,25 @@ def format_prices(spark: SparkSession, tables: str) -> DataFrame:
     with their reason, and the bars are returned.
     """
     stores = Stores.under(new_run_dir(spark, "format"))
-    bars, _ = pipeline.format_and_store(table(spark, tables, "landed_payloads"), stores)
+    bars, _ = pipeline.format_and_store(table(spark, tables, "landed_payloads", spread=True), stores)
     return bars.select("payload_id", *BAR_OUTPUT)
 
 
 def write_formatted_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Writes the bars of every accepted stored document as headed CSV per symbol; returns them read back."""
     stores = Stores.under(new_run_dir(spark, "formatted"))
-    pipeline.format_and_store(table(spark, tables, "landed_payloads"), stores)
+    pipeline.format_and_store(table(spark, tables, "landed_payloads", spread=True), stores)
     return formatted_csv.read_store(spark, stores.formatted).select(*BAR_OUTPUT)
 
 
 def list_formatted_files(spark: SparkSession, tables: str) -> DataFrame:
     """Per symbol folder of the formatted area: CSV parts, first part, success marker."""
-    return formatted_csv.summarize_folders(table(spark, tables, "formatted_files"))
+    return formatted_csv.summarize_folders(table(spark, tables, "formatted_files", spread=True))
 
 
 def read_formatted_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Typed bars of every CSV part; files holding a bad line give no rows and are reported."""
-    rows, refused = formatted_csv.parse_parts(table(spark, tables, "formatted_files").select("file_id", "path", "content"))
+    rows, refused = formatted_csv.parse_parts(table(spark, tables, "formatted_files", spread=True).select("file_id", "path", "content"))
     refused.write.parquet(f"{new_run_dir(spark, 'refused-files')}/report")
     return rows
 
@@ -89,7 +89,7 @@ def warehouse_full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     name = _attach_warehouse(spark, tables)
     stores = Stores.under(new_run_dir(spark, "full-refresh"))
     pipeline.refresh_from_documents(
-        spark, table(spark, tables, "landed_payloads"), name, stores, latest_run_only=True, replace="all"
+        spark, table(spark, tables, "landed_payloads", spread=True), name, stores, latest_run_only=True, replace="all"
     )
     return warehouse.read_table(spark, name)
 
@@ -99,7 +99,7 @@ def warehouse_symbol_refresh(spark: SparkSession, tables: str) -> DataFrame:
     name = _attach_warehouse(spark, tables)
     stores = Stores.under(new_run_dir(spark, "symbol-refresh"))
     pipeline.refresh_from_documents(
-        spark, table(spark, tables, "landed_payloads"), name, stores, latest_run_only=True, replace="symbols"
+        spark, table(spark, tables, "landed_payloads", spread=True), name, stores, latest_run_only=True, replace="symbols"
     )
     return warehouse.read_table(spark, name)
 
@@ -108,13 +108,13 @@ def snapshot_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Each symbol with a stored document ends with the bars of its newest landed snapshot."""
     name = _attach_warehouse(spark, tables)
     stores = Stores.under(new_run_dir(spark, "snapshot-refresh"))
-    pipeline.refresh_from_documents(spark, table(spark, tables, "landed_payloads"), name, stores, replace="symbols")
+    pipeline.refresh_from_documents(spark, table(spark, tables, "landed_payloads", spread=True), name, stores, replace="symbols")
     return warehouse.read_table(spark, name)
 
 
 def daily_price_load(spark: SparkSession, tables: str, run_date=None) -> DataFrame:
     """One daily run (default: the latest run date) replacing the whole warehouse table."""
-    responses = table(spark, tables, "chart_responses")
+    responses = table(spark, tables, "chart_responses", spread=True)
     if run_date is None:
         run_date = responses.agg(F.max("run_date")).first()[0]
     gate = gate_opened(table(spark, tables, "health_responses"), run_date)
@@ -129,7 +129,7 @@ def single_symbol_load(spark: SparkSession, tables: str, symbol: str = "XQV") ->
     name = f"{new_name('tickerflow')}.stock_market"
     root = new_run_dir(spark, "single-symbol")
     warehouse.ensure_table(spark, name, f"{root}/warehouse/v-0", with_symbol=False)
-    pipeline.single_symbol_run(spark, table(spark, tables, "chart_responses"), symbol, name, Stores.under(root))
+    pipeline.single_symbol_run(spark, table(spark, tables, "chart_responses", spread=True), symbol, name, Stores.under(root))
     return warehouse.read_table(spark, name, with_symbol=False)
 
 
@@ -137,7 +137,7 @@ def daily_runs_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Every daily run applied in order to the current warehouse; returns the final table."""
     name = _attach_warehouse(spark, tables)
     stores = Stores.under(new_run_dir(spark, "replay"))
-    pipeline.replay_runs(spark, table(spark, tables, "chart_responses"), name, stores)
+    pipeline.replay_runs(spark, table(spark, tables, "chart_responses", spread=True), name, stores)
     return warehouse.read_table(spark, name)
 
 
@@ -145,7 +145,7 @@ def csv_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     """Loads every symbol's formatted CSV parts into the warehouse, replacing all rows."""
     name = _attach_warehouse(spark, tables)
     root = new_run_dir(spark, "csv-load")
-    result = pipeline.load_formatted_listing(spark, table(spark, tables, "formatted_files"), name, f"{root}/warehouse")
+    result = pipeline.load_formatted_listing(spark, table(spark, tables, "formatted_files", spread=True), name, f"{root}/warehouse")
     result.report.write.parquet(f"{root}/report")
     return warehouse.read_table(spark, name)
 
@@ -154,7 +154,7 @@ def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per symbol: do the formatted CSV area and the warehouse hold the same bars?"""
     from tickerflow.plans.reconcile import reconcile
 
-    return reconcile(table(spark, tables, "formatted_files"), table(spark, tables, "warehouse_rows"))
+    return reconcile(table(spark, tables, "formatted_files", spread=True), table(spark, tables, "warehouse_rows"))
 
 
 def fetch_charts(spark: SparkSession, tables: str, timeout: float = 5.0) -> DataFrame:

@@ -21,7 +21,7 @@ def bar_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_restatements(spark: SparkSession, tables: str) -> DataFrame:
     """Bars whose values changed between accepted stored snapshots of a symbol."""
-    bars, _ = format_landed(table(spark, tables, "landed_payloads"))
+    bars, _ = format_landed(table(spark, tables, "landed_payloads", spread=True))
     return quality.restated_bars(bars)
 
 

@@ -47,52 +47,52 @@ def gate_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def unwrap_chart_result(spark: SparkSession, tables: str) -> DataFrame:
     """The chart document inside each response envelope."""
-    return responses.unwrap_chart_results(table(spark, tables, "chart_responses"))
+    return responses.unwrap_chart_results(table(spark, tables, "chart_responses", spread=True))
 
 
 def extract_symbol(spark: SparkSession, tables: str) -> DataFrame:
     """Storage symbol of each response's document, next to the requested symbol."""
-    return responses.extract_symbols(table(spark, tables, "chart_responses"))
+    return responses.extract_symbols(table(spark, tables, "chart_responses", spread=True))
 
 
 def reject_bad_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """Chart responses set aside, each with its reason; the bodies go to a quarantine store."""
-    rejected = responses.rejected_responses(table(spark, tables, "chart_responses"), keep_body=True).checkpoint(eager=True)
+    rejected = responses.rejected_responses(table(spark, tables, "chart_responses", spread=True), keep_body=True).checkpoint(eager=True)
     quarantine(rejected, f"{new_run_dir(spark, 'quarantine')}/responses")
     return rejected.drop("body")
 
 
 def rejects_by_reason(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of rejected responses per run date and reason."""
-    return responses.rejects_by_reason(table(spark, tables, "chart_responses"))
+    return responses.rejects_by_reason(table(spark, tables, "chart_responses", spread=True))
 
 
 def run_outcome(spark: SparkSession, tables: str) -> DataFrame:
     """Outcome of each requested symbol per daily run."""
-    return responses.run_outcomes(table(spark, tables, "chart_responses"))
+    return responses.run_outcomes(table(spark, tables, "chart_responses", spread=True))
 
 
 def unfetched_symbols(spark: SparkSession, tables: str) -> DataFrame:
     """Active symbols with no usable chart on the latest run, with their last good run."""
     active = symbols.active_symbols(table(spark, tables, "tickers"))
-    return responses.unfetched_symbols(active, table(spark, tables, "chart_responses"))
+    return responses.unfetched_symbols(active, table(spark, tables, "chart_responses", spread=True))
 
 
 def reject_bad_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Stored documents set aside, each with its reason."""
-    return documents.rejected_documents(table(spark, tables, "landed_payloads"))
+    return documents.rejected_documents(table(spark, tables, "landed_payloads", spread=True))
 
 
 def read_raw_json(spark: SparkSession, tables: str) -> DataFrame:
     """Stored documents typed by the declared schema, corrupt ones flagged."""
-    return documents.typed_documents(table(spark, tables, "landed_payloads"))
+    return documents.typed_documents(table(spark, tables, "landed_payloads", spread=True))
 
 
 def payload_json_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Stored documents normalised to one line of JSON."""
-    return documents.normalized_documents(table(spark, tables, "landed_payloads"))
+    return documents.normalized_documents(table(spark, tables, "landed_payloads", spread=True))
 
 
 def quote_shape_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Array lengths per quote block of every stored document."""
-    return documents.quote_shapes(table(spark, tables, "landed_payloads"))
+    return documents.quote_shapes(table(spark, tables, "landed_payloads", spread=True))

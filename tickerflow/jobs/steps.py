@@ -17,7 +17,7 @@ from tickerflow.schemas import MEASURES
 
 
 def _accepted(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = parse_documents(table(spark, tables, "landed_payloads").select("payload_id", "payload"))
+    parsed = parse_documents(table(spark, tables, "landed_payloads", spread=True).select("payload_id", "payload"))
     return parsed.filter(F.col("reason").isNull()).select("payload_id", "symbol", "doc")
 
 
