@@ -33,10 +33,12 @@ def newest_keys(rows: DataFrame, key: str, order: list[str], id_col: str) -> Dat
 def keep_ids(rows: DataFrame, ids: DataFrame, id_col: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Rows of ``rows`` whose ``id_col`` occurs in ``ids``.
 
-    ``ids`` is counted first; it is broadcast only when the count is at most
-    ``limit``, otherwise both sides shuffle on the id.
+    ``ids`` (best already materialised, e.g. checkpointed) is counted first;
+    it is broadcast only when the count is at most ``limit``, otherwise both
+    sides shuffle on the id.  A semi-join keeps each row once however often
+    its id occurs in ``ids``.
     """
-    slim = ids.select(id_col).distinct()
+    slim = ids.select(id_col)
     if slim.count() <= limit:
         slim = F.broadcast(slim)
     return rows.join(slim, on=id_col, how="left_semi")

@@ -1,7 +1,7 @@
 """Per-symbol file stores written with dynamic partition overwrite.
 
 Writing replaces exactly the symbol folders present in the output and leaves
-every other folder untouched.  Rows are rebalanced on the symbol before the
+every other folder untouched.  Bars are rebalanced on the symbol before the
 write: adaptive execution splits a hot symbol over several tasks and packs
 small ones together, so no task holds a third of the data and folders do not
 fill up with one file per task.
@@ -20,11 +20,11 @@ def land_raw(documents: DataFrame, uri: str) -> None:
 
     ``documents`` holds one row per symbol: ``symbol`` and ``document`` (JSON
     text on one line).  Only the written symbols' documents are replaced; the
-    target is created when absent.
+    target is created when absent.  With one row per symbol every folder gets
+    one file however rows are spread, so no rebalancing shuffle is needed.
     """
     (
         documents.select(F.col("document").alias("value"), "symbol")
-        .hint("rebalance", "symbol")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol")
