@@ -7,7 +7,9 @@ with one ``ALTER TABLE ... SET LOCATION``.  Readers therefore see either the
 old rows or the new rows, never a mix or an empty table; the new rows are
 computed in full before the table is touched; and a refresh may read the
 current version while writing the next.  Old version folders are left for
-the operator's retention policy.
+the operator's retention policy.  Refreshes of one table must not run at the
+same time: each reads the version current when it starts, and the later swap
+wins.
 """
 
 from __future__ import annotations
@@ -39,13 +41,15 @@ def _columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def _write_version(rows: DataFrame, versions: str) -> str:
+def write_version(rows: DataFrame, versions: str) -> str:
+    """Writes ``rows`` as a new, never reused version folder under ``versions``."""
     path = f"{versions.rstrip('/')}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     rows.write.mode("errorifexists").parquet(path)
     return path
 
 
-def _swap(spark: SparkSession, table: str, path: str) -> None:
+def point_table_at(spark: SparkSession, table: str, path: str) -> None:
+    """Makes ``path`` the table's data in one catalog step."""
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
 
@@ -57,8 +61,8 @@ def replace_all(spark: SparkSession, table: str, rows: DataFrame, versions: str)
     new version's location.
     """
     cols = _columns(spark, table)
-    path = _write_version(rows.select(*cols), versions)
-    _swap(spark, table, path)
+    path = write_version(rows.select(*cols), versions)
+    point_table_at(spark, table, path)
     return path
 
 

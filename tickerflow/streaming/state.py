@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.sinks.warehouse import BROADCAST_SYMBOLS, _swap, _write_version
+from tickerflow.sinks.warehouse import BROADCAST_SYMBOLS, point_table_at, write_version
 
 STATE_DDL = "symbol string, key struct<d: date, t: timestamp, i: bigint>"
 
@@ -45,5 +45,5 @@ class AppliedSnapshots:
     def record(self, applied: DataFrame) -> None:
         """Stores the keys of newly applied snapshots in one catalog step."""
         current = self.spark.table(self.name).join(F.broadcast(applied.select("symbol")), on="symbol", how="left_anti")
-        path = _write_version(current.unionByName(applied.select("symbol", "key")), self.versions)
-        _swap(self.spark, self.name, path)
+        path = write_version(current.unionByName(applied.select("symbol", "key")), self.versions)
+        point_table_at(self.spark, self.name, path)
