@@ -57,7 +57,7 @@ def extract_symbol(spark: SparkSession, tables: str) -> DataFrame:
 
 def reject_bad_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """Chart responses set aside, each with its reason; the bodies go to a quarantine store."""
-    rejected = responses.rejected_responses(table(spark, tables, "chart_responses", spread=True), keep_body=True).checkpoint(eager=True)
+    rejected = responses.rejected_responses(table(spark, tables, "chart_responses", spread=True), keep_body=True)
     quarantine(rejected, f"{new_run_dir(spark, 'quarantine')}/responses")
     return rejected.drop("body")
 

@@ -25,6 +25,7 @@ from tickerflow.operators.flatten import format_documents
 from tickerflow.operators.parse import judge_responses, parse_documents, parse_responses
 from tickerflow.operators.select import keep_ids, newest_keys
 from tickerflow.plans.documents import format_outcomes, split_outcomes
+from tickerflow.plans.responses import dedupe_copies
 from tickerflow.schemas import BAR_COLUMNS
 from tickerflow.sinks import files, warehouse
 from tickerflow.sources import formatted_csv
@@ -63,7 +64,7 @@ def newest_responses(responses: DataFrame, order: tuple[str, ...] = ("run_date",
         "response_id", "run_date", "requested_symbol", "fetched_at", "symbol", "reason",
         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
     ).checkpoint(eager=True)
-    rejects = facts.filter(F.col("reason").isNotNull()).drop("symbol").dropDuplicates(["response_id"])
+    rejects = dedupe_copies(facts.filter(F.col("reason").isNotNull()).drop("symbol"), "response_id")
     accepted = facts.filter(F.col("reason").isNull())
     if symbol is not None:
         accepted = accepted.filter(F.col("symbol") == F.lit(symbol))

@@ -81,6 +81,10 @@ def rejected_responses(responses: DataFrame, keep_body: bool = False) -> DataFra
     cols = ["response_id", "run_date", "requested_symbol", "reason"] + (["body"] if keep_body else [])
     parsed = judge_responses(responses.select("response_id", "run_date", "requested_symbol", "body"))
     rejected = parsed.filter(F.col("reason").isNotNull()).select(*cols)
+    if keep_body:
+        # Bodies are wide: materialise the rejects once and let only the
+        # repeated ids go through a shuffle.
+        return dedupe_copies(rejected.checkpoint(eager=True), "response_id")
     return rejected.dropDuplicates(["response_id"])
 
 
