@@ -44,6 +44,9 @@ class AppliedSnapshots:
 
     def record(self, applied: DataFrame) -> None:
         """Stores the keys of newly applied snapshots in one catalog step."""
-        current = self.spark.table(self.name).join(F.broadcast(applied.select("symbol")), on="symbol", how="left_anti")
+        symbols = applied.select("symbol")
+        if symbols.count() <= BROADCAST_SYMBOLS:
+            symbols = F.broadcast(symbols)
+        current = self.spark.table(self.name).join(symbols, on="symbol", how="left_anti")
         path = write_version(current.unionByName(applied.select("symbol", "key")), self.versions)
         point_table_at(self.spark, self.name, path)
