@@ -145,3 +145,44 @@ def test_format_stream_resumes_without_loss_or_repeats(spark):
         streams.format_stream(spark, source, f"{root}/bars", f"{root}/rejects", f"{root}/cp", files_per_batch=1).awaitTermination()
     got = sorted(r.payload_id for r in streams.read_batches(spark, f"{root}/bars").collect())
     assert got == [0, 1, 2]
+
+
+def test_fetch_to_warehouse_end_to_end(spark):
+    # A fake provider, made up for the test, serving one good chart and one cut-off body.
+    good = _doc("AAA", 1704205800, 5.5)
+
+    def transport(url, headers, timeout):
+        if url.endswith("AAA"):
+            return 200, '{"chart":{"result":[%s],"error":null}}' % good, None
+        return 200, '{"chart":{"result":[{"meta":', None
+
+    from tickerflow.plans import pipeline
+
+    reqs = spark.createDataFrame(
+        [("AAA", "http://provider.invalid/AAA", []), ("BBB", "http://provider.invalid/BBB", [])],
+        "symbol string, url string, headers array<struct<name:string,value:string>>",
+    )
+    responses = pipeline.fetched_responses(fetch_charts(reqs, transport=transport), D)
+    root = _fresh()
+    name = f"t_{uuid.uuid4().hex[:8]}.stock_market"
+    warehouse.ensure_table(spark, name, f"{root}/v-0")
+    result = pipeline.daily_run(spark, responses, D, name, pipeline.Stores.under(root), gate=True)
+    assert [(r.symbol, r.close) for r in warehouse.read_table(spark, name).collect()] == [("AAA", 5.5)]
+    assert [(r.requested_symbol, r.reason) for r in result.rejects.collect()] == [("BBB", "malformed")]
+    assert [r.symbol for r in raw_store.read_raw(spark, f"{root}/raw").collect()] == ["AAA"]
+    assert [r.symbol for r in formatted_csv.read_store(spark, f"{root}/formatted").collect()] == ["AAA"]
+
+
+def test_documents_stored_one_per_file_in_either_layout(spark):
+    root = _fresh()
+    # Made-up files: a legacy SYMBOL/prices.json, pretty-printed, and a partitioned one.
+    os.makedirs(f"{root}/old/0700")
+    with open(f"{root}/old/0700/prices.json", "w") as fh:
+        fh.write('{\\n  "meta": {"symbol": "0700"}\\n}\\n')
+    os.makedirs(f"{root}/new/symbol=%5EIDX")
+    with open(f"{root}/new/symbol=%5EIDX/prices.json", "w") as fh:
+        fh.write('{"meta":{"symbol":"^IDX"}}\\n')
+    old = raw_store.read_documents(spark, f"{root}/old/*/prices.json").collect()
+    new = raw_store.read_documents(spark, f"{root}/new/symbol=*/prices.json").collect()
+    assert [(r.symbol, r.document.count("\\n")) for r in old] == [("0700", 3)]
+    assert [r.symbol for r in new] == ["^IDX"]

@@ -101,6 +101,27 @@ def newest_documents(
     return Selection(docs=docs, rejects=rejects)
 
 
+def fetched_responses(fetched: DataFrame, run_date) -> DataFrame:
+    """Fetch results shaped as the response table a daily run reads.
+
+    ``fetched`` is the output of ``sources.fetch.fetch_charts``.  Fetching is
+    not repeatable (a new request, a new time), so the responses are
+    checkpointed once here and every later read sees the same rows.  The id is
+    a 64-bit hash of URL and fetch time.
+    """
+    responses = fetched.select(
+        F.xxhash64("url", "fetched_at").alias("response_id"),
+        F.lit(run_date).cast("date").alias("run_date"),
+        F.col("symbol").alias("requested_symbol"),
+        "url",
+        "fetched_at",
+        "status",
+        "body",
+        "error",
+    )
+    return responses.checkpoint(eager=True)
+
+
 def bars_of(selection: Selection, tz: str | None = None) -> DataFrame:
     """Bars of the selected documents (symbol and the seven bar columns)."""
     return format_documents(selection.docs.select("symbol", "doc"), keep=("symbol",), tz=tz)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.functions.paths import unescape_path_segment
+
 
 def read_raw(spark: SparkSession, uri: str) -> DataFrame:
     """Stored documents as ``(symbol, document)``; the symbol comes from the folder.
@@ -18,3 +20,22 @@ def read_raw(spark: SparkSession, uri: str) -> DataFrame:
     """
     docs = spark.read.schema("value string, symbol string").text(uri)
     return docs.select("symbol", F.col("value").alias("document"))
+
+
+def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
+    """Chart documents stored one per file, as ``(path, symbol, document)``.
+
+    ``pattern`` is a path or glob, e.g. ``s3a://bucket/*/prices.json`` for the
+    older ``SYMBOL/prices.json`` layout or ``.../raw/symbol=*/*`` for the
+    partitioned one.  Each file is one document, even when pretty-printed over
+    several lines.  The symbol comes from a ``symbol=E`` folder (decoded)
+    when there is one, else from the folder holding the file.
+    """
+    files = spark.read.option("wholetext", "true").text(pattern)
+    # The metadata path is a URI: undo its percent-encoding once first.
+    path = unescape_path_segment(F.col("_metadata.file_path"))
+    folder = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
+    symbol = F.when(
+        folder.startswith("symbol="), unescape_path_segment(F.regexp_replace(folder, "^symbol=", ""))
+    ).otherwise(folder)
+    return files.select(path.alias("path"), symbol.alias("symbol"), F.col("value").alias("document"))
