@@ -10,38 +10,33 @@ database.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.schemas import WAREHOUSE_COLUMNS
 
 
-def _connection(spark, url: str, properties: dict):
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, str(v))
-    if "driver" in properties:
-        jvm.java.lang.Class.forName(properties["driver"])
-    return jvm.java.sql.DriverManager.getConnection(url, props)
+def replace_statements(table: str, staging: str, columns: Sequence[str]) -> list[str]:
+    """The statements that replace ``table``'s rows with ``staging``'s, run as one transaction."""
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return [f"DELETE FROM {table}", f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"]
 
 
-def load_jdbc(
+def stage_rows(
     bars: DataFrame,
     url: str,
-    table: str,
+    staging: str,
     properties: dict,
-    staging: str | None = None,
     partitions: int = 8,
     batchsize: int = 10_000,
-    columns: tuple[str, ...] = WAREHOUSE_COLUMNS,
+    columns: Sequence[str] = WAREHOUSE_COLUMNS,
 ) -> None:
-    """Replaces every row of ``table`` with ``bars``, atomically.
+    """Overwrites the staging table with ``bars`` over up to ``partitions`` connections.
 
-    ``staging`` (default ``<table>_staging``) is overwritten with the new rows
-    by up to ``partitions`` parallel connections, in batches of ``batchsize``.
-    ``symbol`` is created as a character column when the staging table is new.
+    An existing staging table is truncated, not recreated; a new one gets
+    ``symbol`` as a character column.
     """
-    staging = staging or f"{table}_staging"
     (
         bars.select(*columns)
         .coalesce(partitions)
@@ -51,16 +46,48 @@ def load_jdbc(
         .option("createTableColumnTypes", "symbol VARCHAR(64)")
         .jdbc(url, staging, properties=properties)
     )
-    cols = ", ".join(f'"{c}"' for c in columns)
-    conn = _connection(bars.sparkSession, url, properties)
+
+
+def run_transaction(spark: SparkSession, url: str, properties: dict, statements: Sequence[str]) -> None:
+    """Runs ``statements`` in one transaction over a JDBC connection opened on the driver."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, str(v))
+    if "driver" in properties:
+        jvm.java.lang.Class.forName(properties["driver"])
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(f"DELETE FROM {table}")
-        stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+        for sql in statements:
+            stmt.executeUpdate(sql)
         conn.commit()
     except Exception:
         conn.rollback()
         raise
     finally:
         conn.close()
+
+
+def load_jdbc(
+    bars: DataFrame,
+    url: str,
+    table: str,
+    properties: dict,
+    staging: str | None = None,
+    partitions: int = 8,
+    batchsize: int = 10_000,
+    columns: Sequence[str] = WAREHOUSE_COLUMNS,
+    stage: Callable[..., None] = stage_rows,
+    transact: Callable[[SparkSession, str, dict, Sequence[str]], None] = run_transaction,
+) -> None:
+    """Replaces every row of ``table`` with ``bars``, atomically.
+
+    ``staging`` defaults to ``<table>_staging``.  ``stage`` and ``transact``
+    can be swapped for another loader or another way to run the transaction
+    (a DB-API connection, say).
+    """
+    staging = staging or f"{table}_staging"
+    stage(bars, url, staging, properties, partitions=partitions, batchsize=batchsize, columns=columns)
+    transact(bars.sparkSession, url, properties, replace_statements(table, staging, columns))
