@@ -147,16 +147,23 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(result.isNull() | (F.size(result) == 0), F.lit("no_result"))
         .otherwise(document_reason(F.lit(""), first, corrupt=F.lit(False)))
     )
-    exact = F.col("body")
-    slow_payload = first_result(exact)
-    slow_doc = parse_document(slow_payload)
-    slow_reason = F.coalesce(envelope_reason(exact), document_reason(slow_payload, slow_doc))
+    # The exact path, evaluated only for flagged rows: envelope, then document,
+    # each parsed once.
+    flagged = ~clean
+    with_env = computed_once(typed, _env=F.when(flagged, _envelope(F.col("body"))))
+    with_doc = computed_once(
+        with_env.withColumn("_payload", _first_of(F.col("_env"))),
+        _doc=F.when(flagged, parse_document(F.col("_payload"))),
+    )
+    slow_reason = F.coalesce(
+        envelope_reason(F.col("body"), F.col("_env")), document_reason(F.col("_payload"), F.col("_doc"))
+    )
     judged = computed_once(
-        typed,
+        with_doc,
         reason=F.when(clean, fast_reason).otherwise(slow_reason),
-        symbol=F.when(clean, document_symbol(first)).otherwise(document_symbol(slow_doc)),
+        symbol=F.when(clean, document_symbol(first)).otherwise(document_symbol(F.col("_doc"))),
     )
-    return judged.drop("_typed")
+    return judged.drop("_typed", "_env", "_payload", "_doc")
 
 
 def parse_documents(documents: DataFrame, text_col: str = "payload") -> DataFrame:
