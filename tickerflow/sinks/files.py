@@ -56,5 +56,5 @@ def write_formatted(bars: DataFrame, uri: str, emptied: DataFrame | None = None)
     names = emptied.select(escape_path_segment(F.col("symbol")).alias("e")).distinct()
     spark = bars.sparkSession
     empty = spark.createDataFrame([], BAR_SCHEMA)
-    for row in names.toLocalIterator():
+    for row in names.coalesce(1).toLocalIterator():
         empty.coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{uri.rstrip('/')}/symbol={row.e}")
