@@ -1,7 +1,6 @@
 """The final tables of the load jobs, stated as DuckDB SQL over the input tables.
 
-Built from the same independent document rules as ``reports_sql``.  The
-streaming jobs end in the same tables as their batch counterparts.
+Built from the same independent document rules as ``reports_sql``.
 """
 
 from __future__ import annotations
@@ -217,15 +216,3 @@ SELECT m.symbol, CAST(sum(na) AS BIGINT) AS csv_rows, CAST(sum(nb) AS BIGINT) AS
 FROM m LEFT JOIN chosen_refused r ON r.symbol = m.symbol
 GROUP BY m.symbol"""
 )
-
-FORMAT_PRICES_STREAM_SQL = (
-    _ACCEPTED_DOCS
-    + ","
-    + _bars("accepted", "payload_id")
-    + f"""
-SELECT payload_id, symbol, "timestamp", "close", high, low, "open", volume, {_DATE} AS "date" FROM bars"""
-)
-
-SNAPSHOT_REFRESH_STREAM_SQL = SNAPSHOT_REFRESH_SQL
-
-DAILY_LOAD_STREAM_SQL = DAILY_RUNS_REPLAY_SQL
