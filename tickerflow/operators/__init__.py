@@ -9,10 +9,12 @@ from tickerflow.operators.flatten import (
     zip_price_arrays,
 )
 from tickerflow.operators.parse import (
+    computed_once,
     document_reason,
     document_symbol,
     envelope_reason,
     first_result,
+    judge_responses,
     parse_document,
     parse_documents,
     parse_responses,
@@ -21,6 +23,7 @@ from tickerflow.operators.parse import (
 from tickerflow.operators.select import keep_ids, newest_keys
 
 __all__ = [
+    "computed_once",
     "document_reason",
     "document_symbol",
     "envelope_reason",
@@ -29,6 +32,7 @@ __all__ = [
     "explode_quotes",
     "first_result",
     "format_documents",
+    "judge_responses",
     "keep_ids",
     "newest_keys",
     "parse_document",
