@@ -10,7 +10,7 @@ from tickerflow.storage import new_name, new_run_dir, shared_dir
 
 def test_clean_symbol_trims_unicode_space_and_upper_cases(spark):
     # Made-up ticker spellings: tabs, a no-break space, an em space, lower case.
-    raw = [" abcd.l\t", "\u00a0^idx\u2003", "600123.ss", "x-usd ", "A B"]
+    raw = [" abcd.l\t", "\u00a0^idx\u2003", "\u0085600123.ss\u3000", "x-usd ", "A B"]
     df = spark.createDataFrame([(r,) for r in raw], "s string")
     got = [r.c for r in df.select(clean_symbol(F.col("s")).alias("c")).collect()]
     assert got == ["ABCD.L", "^IDX", "600123.SS", "X-USD", "A B"]
