@@ -6,6 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def whole_json(text: Column) -> Column:
+    """``text`` as a variant, NULL unless all of it is one JSON value.
+
+    Spark's parsers stop behind the first value and ignore what follows.  Inside an
+    array that another field follows, such a rest breaks the syntax or shows up as
+    a second element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')))
+    get = lambda v, path: F.try_variant_get(v, path, "variant")
+    alone = lambda v: get(v, "$.end").isNotNull() & get(v, "$.v[1]").isNull()
+    return F.get(F.transform(F.array(wrapped), lambda v: F.when(alone(v), get(v, "$.v[0]"))), F.lit(0))
+
+
 def health_is_available(body: Column) -> Column:
     """True when ``finance.result`` is present and holds JSON null.
 
@@ -14,7 +27,7 @@ def health_is_available(body: Column) -> Column:
     variant because a plain path lookup returns NULL both for a JSON null and for
     a missing key.
     """
-    doc = F.try_parse_json(body)
+    doc = whole_json(body)
     is_obj = F.schema_of_variant(doc).startswith("OBJECT")
     finance = F.try_variant_get(doc, "$.finance", "variant")
     finance_is_obj = F.schema_of_variant(finance).startswith("OBJECT")
@@ -28,4 +41,4 @@ def normalize_json(text: Column) -> Column:
     Numbers keep their exact decimal value, unknown fields stay, and non-ASCII
     characters are written as themselves rather than as escapes.
     """
-    return F.to_json(F.try_parse_json(text))
+    return F.to_json(whole_json(text))

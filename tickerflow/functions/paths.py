@@ -40,7 +40,7 @@ def unescape_path_segment(value: Column) -> Column:
         return F.concat(acc, F.when(hex_head, decoded).otherwise(kept))
 
     joined = F.aggregate(rest, F.encode(F.element_at(parts, 1), "UTF-8"), step)
-    return F.when(value.isNotNull(), F.decode(joined, "UTF-8"))
+    return F.when(value.isNotNull(), F.make_valid_utf8(joined.cast("string")))
 
 
 def raw_key(symbol: Column) -> Column:

@@ -120,7 +120,7 @@ def daily_price_load(spark: SparkSession, tables: str, run_date=None) -> DataFra
     gate = gate_opened(table(spark, tables, "health_responses"), run_date)
     name = _attach_warehouse(spark, tables)
     stores = Stores.under(new_run_dir(spark, "daily-load"))
-    pipeline.daily_run(spark, responses, run_date, name, stores, gate=gate)
+    pipeline.daily_run(spark, responses, run_date, name, stores, gate=gate, require_gate=False)
     return warehouse.read_table(spark, name)
 
 

@@ -195,13 +195,13 @@ def daily_run(
     table: str,
     stores: Stores,
     gate: bool | None = None,
-    require_gate: bool = False,
+    require_gate: bool = True,
 ) -> RunResult:
     """One daily run for all symbols: the run date's responses to a fully replaced table.
 
-    ``gate`` is the availability gate's decision for the day.  With
-    ``require_gate`` a closed gate stops the run before anything is written;
-    otherwise a closed gate is logged and the recorded responses are used.
+    ``gate`` is the availability gate's decision for the day.  A closed gate stops
+    the run before anything is written; without ``require_gate`` it is logged and
+    the recorded responses are used.
     """
     if gate is False:
         if require_gate:

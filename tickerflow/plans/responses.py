@@ -26,14 +26,15 @@ def dedupe_copies(rows: DataFrame, id_col: str, limit: int = BROADCAST_ROW_LIMIT
 
     Ids are counted on the id column alone; rows whose id occurs once pass
     through without a shuffle, and only the copies are deduplicated through
-    one.  The set of repeated ids is broadcast when it is at most ``limit``
-    ids, else joined by shuffling on the id.
+    one.  That holds while there are at most ``limit`` repeated ids, which are
+    broadcast; with more, all rows go through one shuffle instead.
     """
     repeated = (
         rows.groupBy(id_col).count().filter(F.col("count") > 1).select(id_col).checkpoint(eager=True)
     )
-    if repeated.count() <= limit:
-        repeated = F.broadcast(repeated)
+    if repeated.count() > limit:
+        return rows.dropDuplicates([id_col])
+    repeated = F.broadcast(repeated)
     single = rows.join(repeated, on=id_col, how="left_anti")
     copies = rows.join(repeated, on=id_col, how="left_semi").dropDuplicates([id_col])
     return single.unionByName(copies)

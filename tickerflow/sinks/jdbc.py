@@ -31,19 +31,21 @@ def stage_rows(
     partitions: int = 8,
     batchsize: int = 10_000,
     columns: Sequence[str] = WAREHOUSE_COLUMNS,
+    column_types: str | None = None,
 ) -> None:
-    """Overwrites the staging table with ``bars`` over up to ``partitions`` connections.
+    """Overwrites the staging table with ``bars`` over ``partitions`` connections.
 
-    An existing staging table is truncated, not recreated; a new one gets
-    ``symbol`` as a character column.
+    An existing staging table is truncated, not recreated; a new one gets the
+    database's own types, or ``column_types`` (``name TYPE, ...``) where given.
     """
+    types = {"createTableColumnTypes": column_types} if column_types else {}
     (
         bars.select(*columns)
-        .coalesce(partitions)
+        .repartition(partitions)
         .write.mode("overwrite")
         .option("truncate", "true")
         .option("batchsize", batchsize)
-        .option("createTableColumnTypes", "symbol VARCHAR(64)")
+        .options(**types)
         .jdbc(url, staging, properties=properties)
     )
 
