@@ -36,7 +36,7 @@ def shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     case.  A text with fewer words has one shingle, all of them; without words, none.
     """
     words = [t.encode().lower().split() for t in texts]
-    counts = np.array([len(w) for w in words])
+    counts = np.array([len(w) for w in words], np.int64)
     data = np.frombuffer(b" ".join(b" ".join(w) for w in words if w) + b" ", np.uint8)
     text = np.repeat(np.arange(len(texts)), counts)
     if not len(text):
