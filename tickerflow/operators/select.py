@@ -1,4 +1,4 @@
-"""Picking the newest row per key, without shuffling wide rows.
+"""Picking the newest row per key, shuffling wide rows only for very many winners.
 
 Chart bodies are the bulk of the data.  The newest row per symbol is found on
 narrow columns first (key, ordering fields and the row id), with a partial
@@ -7,7 +7,7 @@ before the shuffle.  The wide rows of the winners are then fetched back with a
 semi-join on the row id, which Catalyst pushes below the parsing projection,
 so only the winners are parsed a second time.  The semi-join broadcasts the
 winners' ids when their count is under a limit, checked at run time; past it,
-the join shuffles narrow rows on the id.
+the join shuffles both sides on the id, bodies included.
 """
 
 from __future__ import annotations
