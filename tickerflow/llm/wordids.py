@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import functools
+import gc
+import itertools
 import os
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,16 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 REMEMBERED = 1_500_000
-MARKS = ".,;:!?|"
 WORD_START = re.compile(r" (?=\S)")
+LINE_START = re.compile(r"\n(?=\S)(?<=\S\n)")
 
 
 class WordEncoder:
     """Encodes texts exactly as the library does, each different word only once.
 
     None of the supported vocabularies has a token that runs on past a word into
-    the space behind it, so a text's ids are those of its parts, cut in front of
-    each space that a visible character follows.  Texts that spell out a special
+    the white space behind it, so a text's ids are those of its parts, cut in front
+    of each space that a visible character follows, and around each line end
+    between two visible characters.  Texts that spell out a special
     token are encoded whole.  Ids come as little-endian unsigned integers of
     ``width`` bytes, 2 where the vocabulary allows it.
     """
@@ -34,50 +38,76 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         normal = self.tokenizer.normalizer
+        self.tokenizer.model._resize_cache(0)  # words are remembered here
         self.lower = normal is not None and normal.normalize_str("A") == "a"
         self.spaced = self._library(" a").tolist() != self._library("a").tolist()  # else white space is dropped
-        self.known: dict[str, bytes] = {}  # what the library was asked
-        self.parts: dict[str, bytes] = {}  # words as they stand in texts
+        self.line_end = self._library("a\nb").tobytes()[self.dtype.itemsize : -self.dtype.itemsize]
+        self.after_space: dict[str, bytes] = {}
+        self.inside = {} if self.spaced else self.after_space  # parts with no space before them
 
     def _library(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
-    def _ask(self, texts: set[str]) -> None:
-        """Adds what isn't known yet, many at once with a special token between them."""
-        new, width = list(texts - self.known.keys()), self.dtype.itemsize
+    def _raw(self, ids: np.ndarray, ends: np.ndarray, skipped: int = 0) -> list[bytes]:
+        """Each part's ids as bytes, given where it ends and how many ids to skip behind it."""
+        raw, ends = ids.tobytes(), (ends * self.dtype.itemsize).tolist()
+        return [raw[a:b] for a, b in zip([0, *(e + skipped * self.dtype.itemsize for e in ends)], ends)]
+
+    def _ask(self, known: dict[str, bytes], texts: set[str]) -> None:
+        """Adds what isn't known yet.
+
+        A word of ASCII letters is one piece to the library, so its merges are asked
+        for directly; all else goes through the library's text rules, many parts at
+        once with a special token between them.
+        """
+        space = known is not self.inside
+        new = texts - known.keys()
+        words = [t for t in new if t.isascii() and t.isalpha()]
+        found = [[t.id for t in self.tokenizer.model.tokenize("\u0120" + w if space else w)] for w in words]
+        ids = np.fromiter(itertools.chain.from_iterable(found), self.dtype)
+        known.update(zip(words, self._raw(ids, np.cumsum([len(f) for f in found], dtype=np.int64))))
+
+        rest = list(new.difference(words))
         between, number = self.special[-1], self.tokenizer.token_to_id(self.special[-1])
-        for i in range(0, len(new), 2000):
-            ids = self._library(between.join(new[i : i + 2000]))
-            ends = (np.append(np.flatnonzero(ids == number), ids.size) * width).tolist()
-            raw = ids.tobytes()
-            self.known.update(zip(new[i : i + 2000], [raw[a:b] for a, b in zip([0, *(e + width for e in ends)], ends)]))
+        for i in range(0, len(rest), 2000):
+            some = rest[i : i + 2000]
+            ids = self._library(between.join([" " + t for t in some] if space else some))
+            known.update(zip(some, self._raw(ids, np.append(np.flatnonzero(ids == number), ids.size), 1)))
 
-    def _learn(self, parts: set[str]) -> None:
+    def _learn(self, known: dict[str, bytes], parts: set[str]) -> None:
         """Knows ``parts`` afterwards; a word with marks behind it costs no new call if the word is known."""
-        if len(self.known) + len(self.parts) > REMEMBERED:
-            self.known.clear()
-            self.parts.clear()
-        split = {}
-        for part in parts - self.parts.keys():
-            word = part.rstrip(MARKS)
-            if word.lstrip(" ").isalpha() and "\u0130" not in word:  # its lower case ends in a mark
-                split[part] = word.lower() if self.lower and word.isascii() else word, part[len(word) :]
+        asked, split = set(), []
+        for part in parts - known.keys():
+            word = part.rstrip(string.punctuation)
+            if word.isalpha() and "\u0130" not in word:  # its lower case ends in a mark
+                plain = word.lower() if self.lower and word.isascii() else word
+                asked.add(plain)
+                if plain != part:
+                    split.append((part, plain, part[len(word) :]))
             else:
-                split[part] = part, ""
-        self._ask({word for word, _ in split.values()} | {marks for _, marks in split.values()})
-        known = self.known
-        self.parts.update([(part, known[word] + known[marks] if marks else known[word]) for part, (word, marks) in split.items()])
+                asked.add(part)
+        self._ask(known, asked)
+        self._ask(self.inside, {marks for _, _, marks in split})
+        known.update([(part, known[word] + self.inside[marks]) for part, word, marks in split])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts, whole = [], {}
-        for i, text in enumerate(texts):
-            if any(s in text for s in self.special):
-                whole[i] = self._library(text).tobytes()
-                text = ""
-            first, *rest = WORD_START.split(text)
-            parts.append([first, *(" " + w for w in rest)] if self.spaced else [first, *rest])
-        self._learn(set().union(*parts))
-        return [whole[i] if i in whole else b"".join(map(self.parts.__getitem__, words)) for i, words in enumerate(parts)]
+        if len(self.after_space) + len(self.inside) > REMEMBERED:
+            self.after_space.clear()
+            self.inside.clear()
+        collecting = gc.isenabled()
+        gc.disable()  # millions of short-lived lists and no cycles: its passes would take a third of the time
+        try:
+            whole = {i: self._library(t).tobytes() for i, t in enumerate(texts) if any(s in t for s in self.special)}
+            lines = [[WORD_START.split(line) for line in LINE_START.split(t)] if i not in whole else [] for i, t in enumerate(texts)]
+            firsts = [[words.pop(0) for words in text] for text in lines]
+            self._learn(self.inside, set().union(*firsts))
+            self._learn(self.after_space, set().union(*itertools.chain.from_iterable(lines)))
+            first, other = self.inside.__getitem__, self.after_space.__getitem__
+            found = [self.line_end.join([first(a) + b"".join(map(other, words)) for a, words in zip(*text)]) for text in zip(firsts, lines)]
+        finally:
+            if collecting:
+                gc.enable()
+        return [whole.get(i, ids) for i, ids in enumerate(found)]
 
 
 @functools.lru_cache
