@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tickerflow.llm import idstore, language, near_texts, packing, passages, per
 from tickerflow.llm.components import components
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
-ODD_TEXTS = [None, "", " ", "a", "\n\n", "🙂 é ß", "<|endoftext|> x", "a  b   c", "x" * 5000, "It's 12,5 don't.", "same text", "same text"]
+ODD_TEXTS = [None, "", " ", "a", "\n\n", "🙂 é ß", "<|endoftext|> x", "a  b   c", "x" * 5000, "It's 12,5 don't.", "a$$$ B.\nC\r\nd \n e***\n\nf", "same text", "same text"]
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -54,7 +55,9 @@ def shingle_set(text: str | None, n: int) -> set:
     return {tuple(w[i : i + n]) for i in range(max(len(w) - n + 1, 1))} if w else set()
 
 
-def test_near_documents_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("block", [2000, 3])
+def test_near_documents_equal_brute_force(documents, texts, block, monkeypatch):
+    monkeypatch.setattr(near_texts, "BLOCK_SETS", block)
     groups = {i: i for i, _ in texts}
     sets = {i: shingle_set(t, 4) for i, t in texts}
     changed = True
@@ -70,6 +73,25 @@ def test_near_documents_equal_brute_force(documents, texts):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), groups[row.doc_id], groups[row.doc_id] == row.doc_id)
 
 
+def test_blocks_of_sets_yield_all_links_between_groups():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(np.where(rng.random(40) < 0.1, rng.integers(1000, 2000, 40), np.arange(40))) for _ in range(60)]
+    side = pa.table([pa.array(range(60), pa.int64()), pa.array([x.tolist() for x in sets], pa.list_(pa.int64()))], ["group", "shingles"])
+    overlap = lambda a, b: len(np.intersect1d(a, b)) * 100 >= 80 * len(np.union1d(a, b))
+    want = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if overlap(sets[i], sets[j]) and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    got = list(range(60))
+    for a, b in near_texts._compared(side.slice(0, 40), side, 80).to_pandas().itertuples(index=False):
+        low, high = sorted((got[a], got[b]))
+        got = [low if w == high else w for w in got]
+    ends = {i for i in range(40, 60) if not any(overlap(sets[i], s) for s in sets[:40])}
+    assert len(set(want)) > 1 and [w for i, w in enumerate(got) if i not in ends] == [w for i, w in enumerate(want) if i not in ends]
+
+
 def test_repeated_passage_is_found_and_cut(spark):
     rng = random.Random(2)
     passage = ". ".join(" ".join(words(rng, 12)) for _ in range(6)) + "."

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ CHUNKS, CHUNK = 8, 5
 VALUES = CHUNKS * CHUNK
 #: Pairs at the similarity threshold differ in 4 of 40 bits on average; one in 100,000 in more than this.
 BITS_APART = 12
+BLOCK_SETS, BLOCK_SHINGLES = 2000, 1_000_000
 
 
 def near_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -31,8 +33,9 @@ def near_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     differ in at most 15 values, some chunk differs in at most one; so each document
     is filed under every chunk with each one of its values left out, and all such
     pairs meet.  At 80 percent, 1 pair in 40,000 fails to meet.  Equal sets are one
-    document here.  The others of a file are compared with its first one; then only
-    those that this leaves in another group than the first are compared with all.
+    document here.  The others of a file are compared with its first one.  Those that
+    this leaves in another group than the first are compared with all that share a
+    file with it, block by block inside tasks, which return only links that join groups.
     """
     signed = saved(_signed(documents, words), "signatures")
     same = ["n_shingles", "print_a", "print_b"]
@@ -48,13 +51,7 @@ def near_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     links = saved(_confirmed(stars.select(F.col("a.first").alias("a"), F.col("a.id").alias("b")), full, percent), "links")
     groups = saved(components(links), "text-groups")
 
-    grouped = filed.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-    firsts = groups.select(F.col("node").alias("first"), F.col("component").alias("first_group"))
-    grouped = saved(grouped.join(firsts, "first", "left").withColumn("apart", F.col("group") != F.coalesce("first_group", "first")), "grouped")
-    apart = grouped.where("apart").alias("a")
-    rest = apart.join(grouped.alias("b"), (F.col("a.file") == F.col("b.file")) & (F.col("a.group") != F.col("b.group")) & (F.col("b.id") != F.col("b.first")) & _alike(percent))
-    rest = rest.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-    more = saved(_confirmed(rest, full, percent), "more-links")
+    more = saved(_links_between_groups(filed, groups, full, percent), "more-links")
     if more.take(1):
         groups = saved(components(links.unionByName(more)), "text-groups")
 
@@ -62,6 +59,71 @@ def near_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     return result.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _links_between_groups(filed: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join groups, among the documents that share a file's first one.
+
+    Each side is dealt into blocks of at most about ``BLOCK_SETS`` sets and
+    ``BLOCK_SHINGLES`` shingles, and each pair of blocks is one group of rows.
+    """
+    groups = groups.withColumnRenamed("node", "id")
+    members = filed.select("first", "id", "n").distinct().join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    firsts = groups.select(F.col("id").alias("first"), F.col("component").alias("first_group"))
+    members = members.join(firsts, "first", "left").withColumn("apart", F.col("group") != F.coalesce("first_group", "first")).drop("first_group")
+    members = saved(members, "file-members")
+
+    def blocks(condition):
+        return F.ceil(F.greatest(F.count_if(condition) / BLOCK_SETS, F.sum(F.when(condition, F.col("n"))) / BLOCK_SHINGLES)).cast("int")
+
+    sizes = saved(members.groupBy("first").agg(blocks(F.col("apart")).alias("rows"), blocks(F.lit(True)).alias("columns")).where("rows > 0"), "block-counts")
+    members = members.join(sizes, "first").join(full.where("size(shingles) > 0"), "id")
+    own, other = F.pmod(F.xxhash64("id"), "rows"), F.pmod(F.xxhash64("id"), "columns")
+    left = members.where("apart").select("first", own.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), "group", "shingles")
+    right = members.select("first", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), other.alias("column"), "group", "shingles")
+    # New names for the columns keep Spark from taking one side's for the other's.
+    left, right = (side.selectExpr("first", "int(row)", "int(column)", "group", "shingles").toDF("first", "row", "column", "group", "shingles").groupBy("first", "row", "column") for side in (left, right))
+    return left.cogroup(right).applyInArrow(lambda a, b: _compared(a, b, percent), "a long, b long").distinct()
+
+
+def _compared(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
+    """Pairs of groups that links between two blocks of sets join, each with the smallest it reaches here."""
+    pairs = np.empty((0, 2), np.int64)
+    if left.num_rows and right.num_rows:
+        (sets_a, ends_a), (sets_b, ends_b) = (_flat(side["shingles"]) for side in (left, right))
+        group_a, group_b = left["group"].to_numpy(), right["group"].to_numpy()
+        known, codes = np.unique(sets_b, return_inverse=True)
+        place = np.minimum(np.searchsorted(known, sets_a), len(known) - 1)
+        found, sizes_b = known[place] == sets_a, np.diff(ends_b)
+        own, links = np.zeros(len(known), np.uint8), []
+        for i, (start, end) in enumerate(zip(ends_a[:-1], ends_a[1:])):
+            mine = place[start:end][found[start:end]]
+            own[mine] = 1
+            common = np.add.reduceat(own[codes], ends_b[:-1], dtype=np.int64)
+            own[mine] = 0
+            links.append(np.flatnonzero((common * 100 >= (end - start + sizes_b - common) * percent) & (group_b != group_a[i])))
+        a, b = np.repeat(group_a, [len(x) for x in links]), group_b[np.concatenate(links)]
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+        pairs = _as_stars(pairs)
+    return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _as_stars(pairs: np.ndarray) -> np.ndarray:
+    """Joins the same nodes as ``pairs`` do, with one pair per node at most."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    ends, least = ends.reshape(pairs.shape), np.arange(len(nodes))
+    while True:
+        low, before = least[ends].min(axis=1), least.copy()
+        np.minimum.at(least, ends[:, 0], low)
+        np.minimum.at(least, ends[:, 1], low)
+        if (least == before).all():
+            return np.stack([nodes[least], nodes], axis=1)[least != np.arange(len(nodes))]
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and where each list starts and the last one ends."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    return pc.list_flatten(lists).to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def _alike(percent: int):
     """What two linked sets must fulfil: sizes close enough, few of 40 bits apart."""
     close = (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
