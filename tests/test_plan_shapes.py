@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerflow.operators.parse import judge_responses, parse_responses
 from tickerflow.operators.select import keep_ids, newest_keys
 from tickerflow.plans.pipeline import RESPONSE_COLUMNS
+from tickerflow.plans.responses import extract_symbols
 
 
 def _plan(df) -> str:
@@ -50,3 +51,8 @@ def test_winner_semi_join_is_broadcast_below_the_second_parse(spark, sf001):
     tree = plan.split("\n\n")[0]
     assert "BroadcastHashJoin LeftSemi" in tree
     assert tree.index("Generate") < tree.index("BroadcastHashJoin"), "the join must run before the parse"
+
+
+def test_symbols_are_extracted_with_one_envelope_parse(spark, sf001):
+    plan = extract_symbols(_responses(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(v,ArrayType(StructType(StructField(chart") == 1

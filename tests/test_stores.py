@@ -49,6 +49,33 @@ def test_write_formatted_round_trip_and_emptied_symbols(spark):
                 assert fh.read().strip() in ("", "timestamp,close,high,low,open,volume,date")
 
 
+def test_emptied_symbols_lose_their_old_bars_whatever_their_name(spark):
+    root = _fresh() + "/formatted"
+    names = ["A}", "^B{", "C D", "E%", "kept"]
+    files.write_formatted(_bars(spark, [(n, 1, 1.0, 1.0, 1.0, 1.0, 1, D) for n in names]), root)
+    before = sorted(os.listdir(root))
+    files.write_formatted(_bars(spark, []), root, emptied=spark.createDataFrame([(n,) for n in names[:4] * 2], "symbol string"))
+    assert sorted(n for n in os.listdir(root) if n.startswith("symbol=")) == [n for n in before if n.startswith("symbol=")]
+    assert [r.symbol for r in formatted_csv.read_store(spark, root).collect()] == ["kept"]
+
+
+def test_responses_are_handed_on_before_all_are_fetched(spark, monkeypatch):
+    sent = _fresh() + "/sent"
+
+    # A fake provider, made up for the test: it writes down each request.
+    def transport(url, headers, timeout):
+        with open(sent, "a") as fh:
+            fh.write("x")
+        return 200, url, None
+
+    requests = spark.range(0, 120, 1, 1).selectExpr("string(id) symbol", "string(id) url", "cast(NULL AS array<struct<name string, value string>>) headers")
+    with monkeypatch.context() as m:
+        m.setattr(type(requests), "mapInPandas", lambda self, run, schema: run(iter([self.toPandas()])))
+        chunks = fetch_charts(requests, transport=transport)
+        assert len(next(chunks)) == os.path.getsize(sent) == 50
+        assert [len(c) for c in chunks] == [50, 20]
+
+
 def test_listing_a_real_store_matches_its_folders(spark):
     root = _fresh() + "/area"
     files.write_formatted(_bars(spark, [("^X", 1, 1.0, 1.0, 1.0, 1.0, 1, D)]), f"{root}/formatted")
@@ -178,11 +205,11 @@ def test_documents_stored_one_per_file_in_either_layout(spark):
     # Made-up files: a legacy SYMBOL/prices.json, pretty-printed, and a partitioned one.
     os.makedirs(f"{root}/old/0700")
     with open(f"{root}/old/0700/prices.json", "w") as fh:
-        fh.write('{\\n  "meta": {"symbol": "0700"}\\n}\\n')
+        fh.write('{\n  "meta": {"symbol": "0700"}\n}\n')
     os.makedirs(f"{root}/new/symbol=%5EIDX")
     with open(f"{root}/new/symbol=%5EIDX/prices.json", "w") as fh:
-        fh.write('{"meta":{"symbol":"^IDX"}}\\n')
+        fh.write('{"meta":{"symbol":"^IDX"}}\n')
     old = raw_store.read_documents(spark, f"{root}/old/*/prices.json").collect()
     new = raw_store.read_documents(spark, f"{root}/new/symbol=*/prices.json").collect()
-    assert [(r.symbol, r.document.count("\\n")) for r in old] == [("0700", 3)]
+    assert [(r.symbol, r.document.count("\n")) for r in old] == [("0700", 3)]
     assert [r.symbol for r in new] == ["^IDX"]

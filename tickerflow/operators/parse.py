@@ -121,6 +121,13 @@ def document_reason(text: Column, doc: Column, corrupt: Column | None = None) ->
     )
 
 
+def unwrap_responses(responses: DataFrame) -> DataFrame:
+    """Adds ``payload`` and ``_env_reason``, why there is none, from one parse of each envelope."""
+    env = computed_once(responses, _env=_envelope(F.col("body")))
+    reason = envelope_reason(F.col("body"), F.col("_env"))
+    return env.withColumn("payload", _first_of(F.col("_env"))).withColumn("_env_reason", reason).drop("_env")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Adds ``payload`` (first result, JSON text), ``doc`` (typed), ``symbol`` and ``reason``.
 
@@ -128,11 +135,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     callers decide which to carry on; the body itself is usually dropped right
     after this step.  Envelope and document are each parsed once per row.
     """
-    env = computed_once(responses, _env=_envelope(F.col("body")))
-    with_payload = env.withColumn("payload", _first_of(F.col("_env"))).withColumn(
-        "_env_reason", envelope_reason(F.col("body"), F.col("_env"))
-    )
-    with_doc = computed_once(with_payload.drop("_env"), doc=parse_document(F.col("payload")))
+    with_doc = computed_once(unwrap_responses(responses), doc=parse_document(F.col("payload")))
     return (
         with_doc.withColumn(
             "reason", F.coalesce(F.col("_env_reason"), document_reason(F.col("payload"), F.col("doc")))

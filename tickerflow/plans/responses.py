@@ -14,9 +14,9 @@ from tickerflow.functions.symbols import clean_symbol
 from tickerflow.operators.parse import (
     computed_once,
     document_symbol,
-    envelope_reason,
     first_result,
     judge_responses,
+    unwrap_responses,
 )
 from tickerflow.operators.select import BROADCAST_ROW_LIMIT
 
@@ -53,13 +53,10 @@ def extract_symbols(responses: DataFrame) -> DataFrame:
     give a row.  The symbol is read with a schema holding ``meta.symbol``
     alone, so a type break elsewhere in the document does not hide it.
     """
-    slim = computed_once(
-        responses.select("response_id", "requested_symbol", "body"),
-        _env_reason=envelope_reason(F.col("body")),
-        _payload=first_result(F.col("body")),
-    ).filter(F.col("_env_reason").isNull())
-    meta = F.from_json(F.col("_payload"), "meta struct<symbol: variant>", {"mode": "PERMISSIVE"})
-    out = slim.select("response_id", "requested_symbol", document_symbol(meta).alias("symbol"))
+    slim = unwrap_responses(responses.select("response_id", "requested_symbol", "body")).filter("_env_reason IS NULL")
+    meta = F.from_json(F.col("payload"), "meta struct<symbol: variant>", {"mode": "PERMISSIVE"})
+    named = computed_once(slim, _doc=meta)
+    out = named.select("response_id", "requested_symbol", document_symbol(F.col("_doc")).alias("symbol"))
     return out.dropDuplicates(["response_id"])
 
 

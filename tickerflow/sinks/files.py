@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.paths import escape_path_segment
-from tickerflow.schemas import BAR_COLUMNS, BAR_SCHEMA
+from tickerflow.schemas import BAR_COLUMNS
+
 
 def land_raw(documents: DataFrame, uri: str) -> None:
     """Writes each symbol's document as one UTF-8 JSON line under ``<uri>/symbol=E/``.
@@ -38,8 +38,7 @@ def write_formatted(bars: DataFrame, uri: str, emptied: DataFrame | None = None)
     ``emptied`` lists symbols (column ``symbol``) that were accepted but have
     no bars; their folders are replaced by a header-only file, so old bars do
     not survive a newer, empty snapshot.  A partitioned write cannot produce a
-    folder without rows, so each such folder is overwritten by its own small
-    write; names are streamed to the driver one partition at a time.
+    folder without rows, so the header is written as those folders' one row.
     """
     (
         bars.select(*BAR_COLUMNS, "symbol")
@@ -53,8 +52,11 @@ def write_formatted(bars: DataFrame, uri: str, emptied: DataFrame | None = None)
     )
     if emptied is None:
         return
-    names = emptied.select(escape_path_segment(F.col("symbol")).alias("e")).distinct()
-    spark = bars.sparkSession
-    empty = spark.createDataFrame([], BAR_SCHEMA)
-    for row in names.coalesce(1).toLocalIterator():
-        empty.coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{uri.rstrip('/')}/symbol={row.e}")
+    (
+        emptied.select("symbol").distinct().select(F.lit(",".join(BAR_COLUMNS)).alias("header"), "symbol")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("sep", "\u0001")  # the commas belong to the one value
+        .partitionBy("symbol")
+        .csv(uri)
+    )

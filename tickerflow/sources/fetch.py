@@ -24,6 +24,9 @@ FETCH_SCHEMA = (
     "symbol string, url string, status int, body string, error string, fetched_at timestamp"
 )
 
+#: Responses that a task holds before it hands them on.
+BODIES_HELD = 50
+
 # (url, headers, timeout seconds) -> (HTTP status or None, body text or None, error text or None)
 Transport = Callable[[str, dict, float], tuple]
 
@@ -69,9 +72,10 @@ def fetch_charts(
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pandas as pd
 
-        for batch in batches:
+        chunks = (batch.iloc[at : at + BODIES_HELD] for batch in batches for at in range(0, len(batch), BODIES_HELD))
+        for chunk in chunks:
             rows = []
-            for symbol, url, headers in zip(batch["symbol"], batch["url"], batch["headers"]):
+            for symbol, url, headers in zip(chunk["symbol"], chunk["url"], chunk["headers"]):
                 pairs = {h["name"]: h["value"] for h in headers} if headers is not None else {}
                 status, body, error = send(url, pairs, timeout)
                 rows.append((symbol, url, status, body, error, pd.Timestamp.now(tz="UTC")))

@@ -31,7 +31,7 @@ def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
     several lines.  The symbol comes from a ``symbol=E`` folder (decoded)
     when there is one, else from the folder holding the file.
     """
-    files = spark.read.option("wholetext", "true").text(pattern)
+    files = spark.read.text(pattern, wholetext=True)
     # The metadata path is a URI: undo its percent-encoding once first.
     path = unescape_path_segment(F.col("_metadata.file_path"))
     folder = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
