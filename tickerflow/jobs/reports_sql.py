@@ -122,14 +122,15 @@ def _bars(source: str, keep: str) -> str:
     lengths = ", ".join(f"coalesce(json_array_length(qj, '$.{m}'), 0)" for m in _MEASURES)
     return f"""
 blocks AS (
-  SELECT {keep}, doc_symbol AS symbol, json_extract(j, '$.timestamp') AS ts, unnest(quotes) AS qj
+  SELECT {keep}, doc_symbol AS symbol, json_extract(j, '$.timestamp') AS ts, unnest(quotes) AS qj,
+         unnest(range(0, len(quotes))) AS b
   FROM {source}
 ),
 positions AS (
   SELECT *, unnest(range(0, CAST(greatest(coalesce(json_array_length(ts), 0), {lengths}) AS BIGINT))) AS k FROM blocks
 ),
 bars AS (
-  SELECT {keep}, symbol,
+  SELECT {keep}, symbol, b, k,
     CAST(ts ->> k AS BIGINT) AS "timestamp",
     CAST(json_extract(qj, '$.close') ->> k AS DOUBLE) AS "close",
     CAST(json_extract(qj, '$.high') ->> k AS DOUBLE) AS high,

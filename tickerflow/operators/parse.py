@@ -85,10 +85,21 @@ def parse_document(text: Column) -> Column:
     return _typed(text, PAYLOAD_DDL)
 
 
+def json_string(value: Column) -> Column:
+    """The text of a variant that holds a JSON string, NULL for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def document_symbol(doc: Column) -> Column:
     """``meta.symbol`` exactly as written, NULL unless it is a JSON string."""
-    sym = doc["meta"]["symbol"]
-    return F.when(F.schema_of_variant(sym) == "STRING", F.variant_get(sym, "$", "string"))
+    return json_string(doc["meta"]["symbol"])
+
+
+def document_meta(text: Column, fields: tuple[str, ...]) -> Column:
+    """The named fields of a valid document's ``meta`` as a struct of texts, NULL where they aren't JSON strings."""
+    ddl = ", ".join(f"{f}: variant" for f in fields)
+    meta = F.from_json(text, f"meta struct<{ddl}>", {"mode": "PERMISSIVE"})["meta"]
+    return F.struct(*[json_string(meta[f]).alias(f) for f in fields])
 
 
 def _field_is_null(name: str):

@@ -73,34 +73,35 @@ def quote_shapes(landed: DataFrame) -> DataFrame:
     return out.withColumn("aligned", F.coalesce(all_set & same, F.lit(False)))
 
 
-def format_outcomes(landed: DataFrame, tz: str | None = None) -> DataFrame:
+def format_outcomes(landed: DataFrame, tz: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Everything one formatting pass learns about stored documents, in one table.
 
-    One row per bar of each accepted document (``bar`` is its position), one
+    One row per bar of each accepted document (``block`` and ``bar`` are its
+    quote block and its position there; ``extra`` columns are carried along), one
     row per accepted document without bars (``bar`` NULL) and one row per
     rejected document (``reason`` set, ``payload`` kept for quarantine).  A
     single parse feeds all three, so a job that writes bars, quarantines
     rejects and empties folders reads the documents once; checkpoint the
     result when more than one of them is used.
     """
-    parsed = parse_documents(landed.select("payload_id", "run_date", "object_key", "payload"))
-    keep = ("payload_id", "run_date", "object_key", "symbol", "reason")
+    parsed = parse_documents(landed.select("payload_id", "run_date", "object_key", "payload", *extra))
+    keep = ("payload_id", "run_date", "object_key", "symbol", "reason", *extra)
     accepted = F.col("reason").isNull()
     blocks = parsed.select(
         *keep,
         F.when(~accepted, F.col("payload")).alias("payload"),
         F.col("doc.timestamp").alias("timestamp"),
-        F.posexplode_outer(F.when(accepted, F.col("doc.indicators.quote"))).alias("_q", "quote"),
+        F.posexplode_outer(F.when(accepted, F.col("doc.indicators.quote"))).alias("block", "quote"),
     )
     q = F.col("quote")
     zipped = F.when(
-        F.col("_q").isNotNull(),
+        F.col("block").isNotNull(),
         zip_price_arrays(F.col("timestamp"), q["close"], q["high"], q["low"], q["open"], q["volume"]),
     )
     # A rejected document gives exactly one row (both generators are outer);
     # an accepted document without bars gives one row per empty quote block.
-    rows = blocks.select(*keep, "payload", F.posexplode_outer(zipped).alias("bar", "_b"))
-    rows = rows.select(*keep, "payload", "bar", *[F.col("_b")[c].alias(c) for c in BAR_COLUMNS[:-1]])
+    rows = blocks.select(*keep, "payload", "block", F.posexplode_outer(zipped).alias("bar", "_b"))
+    rows = rows.select(*keep, "payload", "block", "bar", *[F.col("_b")[c].alias(c) for c in BAR_COLUMNS[:-1]])
     date = epoch_to_utc_date(F.col("timestamp")) if tz is None else epoch_to_local_date(F.col("timestamp"), tz)
     return rows.withColumn("date", date)
 

@@ -29,11 +29,16 @@ BAR_TABLE_DDL = "timestamp bigint, close double, high double, low double, open d
 BROADCAST_SYMBOLS = 1_000_000
 
 
-def ensure_table(spark: SparkSession, table: str, location: str, with_symbol: bool = True) -> None:
-    """Creates the database and the table when absent; an existing table is never touched."""
+def ensure_table(
+    spark: SparkSession, table: str, location: str, with_symbol: bool = True, columns: str | None = None
+) -> None:
+    """Creates the database and the table when absent; an existing table is never touched.
+
+    ``columns`` declares a table other than the bar table.
+    """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
-    ddl = WAREHOUSE_DDL if with_symbol else BAR_TABLE_DDL
+    ddl = columns or (WAREHOUSE_DDL if with_symbol else BAR_TABLE_DDL)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}'")
 
 
