@@ -91,7 +91,7 @@ class WordEncoder:
         known.update([(part, known[word] + self.inside[marks]) for part, word, marks in split])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.after_space) + len(self.inside) > REMEMBERED:
+        if max(len(self.after_space), len(self.inside)) > REMEMBERED:
             self.after_space.clear()
             self.inside.clear()
         collecting = gc.isenabled()
