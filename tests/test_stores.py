@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from tickerflow.schemas import WAREHOUSE_SCHEMA
 from tickerflow.sinks import files, warehouse
@@ -99,7 +100,7 @@ def test_csv_parts_refuse_whole_files(spark):
     assert [(r.file_id, r.symbol, r.first_bad_line) for r in refused.collect()] == [(2, "B", 2)]
 
 
-def test_warehouse_create_twice_and_refresh_by_symbol(spark):
+def test_warehouse_create_twice(spark):
     root = _fresh()
     name = f"t_{uuid.uuid4().hex[:8]}.stock_market"
     warehouse.ensure_table(spark, name, f"{root}/v-0")
@@ -109,11 +110,28 @@ def test_warehouse_create_twice_and_refresh_by_symbol(spark):
     warehouse.replace_all(spark, name, old, f"{root}/versions")
     warehouse.ensure_table(spark, name, f"{root}/v-0")
     assert warehouse.read_table(spark, name).count() == 4
-    new = _bars(spark, [("B", 9, 9.0, 9.0, 9.0, 9.0, 9, D)])
-    symbols = spark.createDataFrame([("B",), ("C",)], "symbol string")
-    warehouse.replace_symbols(spark, name, new, symbols, f"{root}/versions")
-    got = sorted(tuple(r) for r in warehouse.read_table(spark, name).collect())
-    assert got == [("A", 1, 1.0, 1.0, 1.0, 1.0, 1, D), ("A", 1, 1.0, 1.0, 1.0, 1.0, 1, D), ("B", 9, 9.0, 9.0, 9.0, 9.0, 9, D)]
+
+
+def _files(root: str, symbol: str) -> dict[str, int]:
+    return {f.name: f.stat().st_mtime_ns for f in Path(root, f"folder=_{symbol}").iterdir()}
+
+
+def test_refresh_replaces_only_the_given_symbols(spark):
+    root, bar = _fresh(), (1, 1.0, 1.0, 1.0, 1.0, 1, D)
+    name = f"t_{uuid.uuid4().hex[:8]}.stock_market"
+    warehouse.ensure_symbol_table(spark, name, root)
+    assert warehouse.read_table(spark, name).schema == WAREHOUSE_SCHEMA
+    # Made-up symbols, some with characters that folder names or SQL texts escape.
+    odd = ["", "C}", "O'N\\", "^X=F%"]
+    warehouse.replace_symbols(spark, name, _bars(spark, [(s, *bar) for s in ["A", "A", "B", *odd]]))
+    untouched = _files(root, "A")
+    new = _bars(spark, [("B", 9, 9.0, 9.0, 9.0, 9.0, 9, D), ("", 8, 8.0, 8.0, 8.0, 8.0, 8, D)])
+    warehouse.replace_symbols(spark, name, new, spark.createDataFrame([(s,) for s in ["B", "absent", *odd]], "symbol string"))
+    got = sorted((r.symbol, r.timestamp) for r in warehouse.read_table(spark, name).collect())
+    assert got == [("", 8), ("A", 1), ("A", 1), ("B", 9)]
+    assert _files(root, "A") == untouched
+    warehouse.replace_symbols(spark, name, _bars(spark, [("C}", *bar)]))  # its old file is not read again
+    assert warehouse.read_table(spark, name).where("symbol = 'C}'").count() == 1
 
 
 def test_fetch_keeps_status_body_and_error(spark):
@@ -146,8 +164,9 @@ def _doc(symbol, ts, close):
 def test_snapshot_stream_applies_only_newer_documents(spark):
     root = _fresh()
     name = f"t_{uuid.uuid4().hex[:8]}.stock_market"
-    warehouse.ensure_table(spark, name, f"{root}/v-0")
-    warehouse.replace_all(spark, name, _bars(spark, [("OLD", 1, 1.0, 1.0, 1.0, 1.0, 1, D), ("A", 0, 0.0, 0.0, 0.0, 0.0, 0, D)]), f"{root}/versions")
+    warehouse.ensure_symbol_table(spark, name, f"{root}/warehouse")
+    warehouse.replace_symbols(spark, name, _bars(spark, [("OLD", 1, 1.0, 1.0, 1.0, 1.0, 1, D), ("A", 0, 0.0, 0.0, 0.0, 0.0, 0, D)]))
+    untouched = _files(f"{root}/warehouse", "OLD")
     state = AppliedSnapshots(spark, name.replace("stock_market", "applied"), f"{root}/applied")
     t = dt.datetime(2024, 1, 2, 1)
     # Made-up landings: A's run of Jan 3 lands first, its older run of Jan 2 lands later.
@@ -156,7 +175,8 @@ def test_snapshot_stream_applies_only_newer_documents(spark):
     source = f"{root}/source"
     for batch in (first, late):
         spark.createDataFrame(batch, streams.LANDED_SCHEMA).write.mode("append").parquet(source)
-        streams.snapshot_refresh_stream(spark, source, name, f"{root}/versions", state, f"{root}/rejects", f"{root}/cp").awaitTermination()
+        streams.snapshot_refresh_stream(spark, source, name, state, f"{root}/rejects", f"{root}/cp").awaitTermination()
+    assert _files(f"{root}/warehouse", "OLD") == untouched
     got = sorted((r.symbol, r.close) for r in warehouse.read_table(spark, name).collect())
     assert got == [("A", 3.0), ("OLD", 1.0)]
     assert [r.reason for r in spark.read.parquet(f"{root}/rejects").collect()] == ["malformed"]

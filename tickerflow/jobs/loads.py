@@ -1,10 +1,11 @@
 """Jobs that write: landing, CSV export, warehouse creation and refreshes, daily runs.
 
 Each run writes under a fresh folder of the session's shared directory and
-registers its warehouse table in a database of its own, so runs never collide.
-The current warehouse contents (``warehouse_rows``) are attached as the
-table's first version without copying; refreshes write new versions next to
-it and repoint the table, so the input files are never modified.
+registers a warehouse table of its own, so runs never collide.  Full loads attach
+the current warehouse contents (``warehouse_rows``) as the table's first version
+without copying and write new versions next to it; jobs that refresh single
+symbols load them into a table with one folder per symbol first.  The input files
+are never modified.
 """
 
 from __future__ import annotations
@@ -24,14 +25,18 @@ from tickerflow.storage import new_name, new_run_dir
 BAR_OUTPUT = ("symbol", "timestamp", "close", "high", "low", "open", "volume", "date")
 
 
-def _attach_warehouse(spark: SparkSession, tables: str, with_rows: bool = True) -> str:
-    """A catalog table holding the current warehouse rows (attached in place), or empty."""
-    name = f"{new_name('tickerflow')}.stock_market"
-    if with_rows:
-        location = f"{tables.rstrip('/')}/warehouse_rows.parquet"
-    else:
-        location = f"{new_run_dir(spark, 'empty-table')}/v-0"
-    warehouse.ensure_table(spark, name, location)
+def _attach_warehouse(spark: SparkSession, tables: str) -> str:
+    """A catalog table holding the current warehouse rows, attached in place."""
+    name = f"tickerflow.{new_name('stock_market')}"
+    warehouse.ensure_table(spark, name, f"{tables.rstrip('/')}/warehouse_rows.parquet")
+    return name
+
+
+def _warehouse_by_symbol(spark: SparkSession, tables: str) -> str:
+    """A catalog table with one folder per symbol, holding the current warehouse rows."""
+    name = f"tickerflow.{new_name('stock_market')}"
+    warehouse.ensure_symbol_table(spark, name, new_run_dir(spark, "by-symbol"))
+    warehouse.replace_symbols(spark, name, table(spark, tables, "warehouse_rows"))
     return name
 
 
@@ -96,7 +101,7 @@ def warehouse_full_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 def warehouse_symbol_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Replaces only the symbols of the latest run's documents; other symbols keep their rows."""
-    name = _attach_warehouse(spark, tables)
+    name = _warehouse_by_symbol(spark, tables)
     stores = Stores.under(new_run_dir(spark, "symbol-refresh"))
     pipeline.refresh_from_documents(
         spark, table(spark, tables, "landed_payloads", spread=True), name, stores, latest_run_only=True, replace="symbols"
@@ -106,7 +111,7 @@ def warehouse_symbol_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Each symbol with a stored document ends with the bars of its newest landed snapshot."""
-    name = _attach_warehouse(spark, tables)
+    name = _warehouse_by_symbol(spark, tables)
     stores = Stores.under(new_run_dir(spark, "snapshot-refresh"))
     pipeline.refresh_from_documents(spark, table(spark, tables, "landed_payloads", spread=True), name, stores, replace="symbols")
     return warehouse.read_table(spark, name)
@@ -126,7 +131,7 @@ def daily_price_load(spark: SparkSession, tables: str, run_date=None) -> DataFra
 
 def single_symbol_load(spark: SparkSession, tables: str, symbol: str = "XQV") -> DataFrame:
     """The one-symbol run into the seven-column table, replacing everything in it."""
-    name = f"{new_name('tickerflow')}.stock_market"
+    name = f"tickerflow.{new_name('stock_market')}"
     root = new_run_dir(spark, "single-symbol")
     warehouse.ensure_table(spark, name, f"{root}/warehouse/v-0", with_symbol=False)
     pipeline.single_symbol_run(spark, table(spark, tables, "chart_responses", spread=True), symbol, name, Stores.under(root))
@@ -135,7 +140,7 @@ def single_symbol_load(spark: SparkSession, tables: str, symbol: str = "XQV") ->
 
 def daily_runs_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Every daily run applied in order to the current warehouse; returns the final table."""
-    name = _attach_warehouse(spark, tables)
+    name = _warehouse_by_symbol(spark, tables)
     stores = Stores.under(new_run_dir(spark, "replay"))
     pipeline.replay_runs(spark, table(spark, tables, "chart_responses", spread=True), name, stores)
     return warehouse.read_table(spark, name)

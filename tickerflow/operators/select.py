@@ -42,3 +42,15 @@ def keep_ids(rows: DataFrame, ids: DataFrame, id_col: str, limit: int = BROADCAS
     if slim.count() <= limit:
         slim = F.broadcast(slim)
     return rows.join(slim, on=id_col, how="left_semi")
+
+
+def take_newest(rows: DataFrame, winners: DataFrame, id_col: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``rows`` that won, with the ``symbol`` they won for.
+
+    ``winners`` is a materialised result of ``newest_keys``, so no id occurs twice
+    in it; it is broadcast up to ``limit`` rows.
+    """
+    slim = winners.select(id_col, "symbol")
+    if slim.count() <= limit:
+        slim = F.broadcast(slim)
+    return rows.join(slim, on=id_col)

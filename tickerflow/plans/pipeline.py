@@ -7,10 +7,11 @@ Selection works in two passes so that chart bodies never cross a shuffle:
    partial aggregate reduces them to the newest id per symbol (a hot symbol
    collapses to one row per task before the exchange);
 2. the winners' ids, checkpointed and size-checked, filter the input with a
-   semi-join before the second parse, so only winners are parsed again.
+   join before the second parse, so only winners are parsed again.
 
-Bars are then produced by the narrow flattening job and checkpointed once,
-because three sinks (CSV area, warehouse, report) read them.
+Bars are then produced by the narrow flattening job and stored once, because
+three sinks (CSV area, warehouse, report) read them.  What several steps read is
+stored as Parquet, each document once and as text.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators.flatten import format_documents
-from tickerflow.operators.parse import judge_responses, parse_documents, parse_responses
-from tickerflow.operators.select import keep_ids, newest_keys
+from tickerflow.operators.parse import judge_responses, parse_documents, unwrap_responses
+from tickerflow.operators.select import newest_keys, take_newest
 from tickerflow.plans.documents import format_outcomes, split_outcomes
 from tickerflow.plans.responses import dedupe_copies
 from tickerflow.schemas import BAR_COLUMNS
 from tickerflow.sinks import files, warehouse
 from tickerflow.sources import formatted_csv
+from tickerflow.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +43,8 @@ BAR_OUTPUT_COLUMNS = ("symbol",) + BAR_COLUMNS
 class Selection:
     """Newest accepted chart per symbol.
 
-    ``docs`` holds ``symbol``, the id column, ``payload`` (document JSON text,
-    one line) and ``doc`` (typed); ``rejects`` holds the judged-bad inputs
+    ``docs`` holds ``symbol``, the id column and ``payload`` (document JSON text,
+    one line); ``rejects`` holds the judged-bad inputs
     with their ``reason``.
     """
 
@@ -63,16 +65,17 @@ def newest_responses(responses: DataFrame, order: tuple[str, ...] = ("run_date",
     facts = judged.select(
         "response_id", "run_date", "requested_symbol", "fetched_at", "symbol", "reason",
         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
-    ).checkpoint(eager=True)
+    )
+    facts = stored(facts, "response-facts")
     rejects = dedupe_copies(facts.filter(F.col("reason").isNotNull()).drop("symbol"), "response_id")
     accepted = facts.filter(F.col("reason").isNull())
     if symbol is not None:
         accepted = accepted.filter(F.col("symbol") == F.lit(symbol))
     keys = accepted.select("symbol", *order, "response_id")
-    winners = newest_keys(keys, "symbol", list(order), "response_id").checkpoint(eager=True)
-    chosen = parse_responses(keep_ids(src, winners, "response_id")).dropDuplicates(["response_id"])
-    docs = chosen.select("symbol", "response_id", "run_date", "fetched_at", "payload", "doc").checkpoint(eager=True)
-    return Selection(docs=docs, rejects=rejects)
+    winners = stored(newest_keys(keys, "symbol", list(order), "response_id"), "newest-responses")
+    chosen = unwrap_responses(take_newest(src, winners, "response_id")).dropDuplicates(["response_id"])
+    docs = chosen.select("symbol", "response_id", "run_date", "fetched_at", "payload")
+    return Selection(docs=stored(docs, "newest-documents"), rejects=rejects)
 
 
 def newest_documents(
@@ -92,13 +95,13 @@ def newest_documents(
     facts = judged.select(
         "payload_id", "run_date", "landed_at", "object_key", "symbol", "reason",
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-    ).checkpoint(eager=True)
+    )
+    facts = stored(facts, "document-facts")
     rejects = facts.filter(F.col("reason").isNotNull()).drop("symbol", "landed_at")
     keys = facts.filter(F.col("reason").isNull()).select("symbol", *order, "payload_id")
-    winners = newest_keys(keys, "symbol", list(order), "payload_id").checkpoint(eager=True)
-    chosen = parse_documents(keep_ids(src, winners, "payload_id"))
-    docs = chosen.select("symbol", "payload_id", "run_date", "landed_at", "payload", "doc").checkpoint(eager=True)
-    return Selection(docs=docs, rejects=rejects)
+    winners = stored(newest_keys(keys, "symbol", list(order), "payload_id"), "newest-ids")
+    docs = take_newest(src, winners, "payload_id").select("symbol", "payload_id", "run_date", "landed_at", "payload")
+    return Selection(docs=stored(docs, "newest-documents"), rejects=rejects)
 
 
 def fetched_responses(fetched: DataFrame, run_date) -> DataFrame:
@@ -124,7 +127,8 @@ def fetched_responses(fetched: DataFrame, run_date) -> DataFrame:
 
 def bars_of(selection: Selection, tz: str | None = None) -> DataFrame:
     """Bars of the selected documents (symbol and the seven bar columns)."""
-    return format_documents(selection.docs.select("symbol", "doc"), keep=("symbol",), tz=tz)
+    parsed = parse_documents(selection.docs.select("payload"))
+    return format_documents(parsed, keep=("symbol",), tz=tz)
 
 
 @dataclass
@@ -164,10 +168,9 @@ def quarantine(rejects: DataFrame, uri: str) -> None:
 def format_and_store(landed: DataFrame, stores: Stores, tz: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Formats stored documents in one pass: CSV per symbol, quarantined rejects.
 
-    Returns ``(bars, rejects)``, both read from one checkpointed outcome
-    table.  Accepted symbols without any bar get their CSV folder emptied.
+    Returns ``(bars, rejects)``, both read from one stored outcome table.  Accepted symbols without any bar get their CSV folder emptied.
     """
-    outcomes = format_outcomes(landed, tz).checkpoint(eager=True)
+    outcomes = stored(format_outcomes(landed, tz), "outcomes")
     bars, rejects, emptied = split_outcomes(outcomes)
     files.write_formatted(bars.drop("payload_id"), stores.formatted, emptied=emptied)
     quarantine(rejects, stores.quarantine)
@@ -177,13 +180,13 @@ def format_and_store(landed: DataFrame, stores: Stores, tz: str | None = None) -
 def land_and_format(selection: Selection, stores: Stores, tz: str | None = None) -> DataFrame:
     """Lands the selected documents, writes their bars as CSV and returns the bars.
 
-    Bars are checkpointed, so the CSV write, the warehouse load and the caller
+    Bars are stored once, so the CSV write, the warehouse load and the caller
     all read the same materialised rows.  Accepted symbols without bars get
     their CSV folder emptied.
     """
     files.land_raw(selection.docs.select("symbol", F.col("payload").alias("document")), stores.raw)
-    bars = bars_of(selection, tz).checkpoint(eager=True)
-    empty = selection.docs.select("symbol").join(bars.select("symbol"), on="symbol", how="left_anti")
+    bars = stored(bars_of(selection, tz), "bars")
+    empty = selection.docs.select("symbol").join(bars.select("symbol").distinct(), on="symbol", how="left_anti")
     files.write_formatted(bars, stores.formatted, emptied=empty)
     return bars
 
@@ -221,12 +224,13 @@ def replay_runs(spark: SparkSession, responses: DataFrame, table: str, stores: S
     The end state equals applying runs one by one: each symbol ends with its
     newest accepted response by run date, then fetch time, then id, so a late
     fetch of an older run never displaces a newer run.  The whole history is
-    reduced in one pass and the table is replaced once.
+    reduced in one pass and each touched symbol is replaced once, in a table with
+    one folder per symbol.
     """
     selection = newest_responses(responses, order=("run_date", "fetched_at"))
     quarantine(selection.rejects, stores.quarantine)
     bars = land_and_format(selection, stores)
-    warehouse.replace_symbols(spark, table, bars, selection.docs.select("symbol"), stores.versions)
+    warehouse.replace_symbols(spark, table, bars, selection.docs.select("symbol"))
     return RunResult(bars=bars, rejects=selection.rejects, gate_opened=None)
 
 
@@ -245,16 +249,16 @@ def refresh_from_documents(
 
     Each symbol with an accepted document gets the bars of its newest one (by
     run date, landing time, id); with ``replace="symbols"`` every other symbol
-    keeps its rows, with ``replace="all"`` the table holds the new bars only.
+    of the per-symbol table keeps its files, with ``replace="all"`` the table holds the new bars only.
     A symbol whose newest document has no bars ends with none.
     """
     selection = newest_documents(landed, only_latest_run=latest_run_only)
     quarantine(selection.rejects, stores.quarantine)
-    bars = bars_of(selection).checkpoint(eager=True)
+    bars = stored(bars_of(selection), "bars")
     if replace == "all":
         warehouse.replace_all(spark, table, bars, stores.versions)
     else:
-        warehouse.replace_symbols(spark, table, bars, selection.docs.select("symbol"), stores.versions)
+        warehouse.replace_symbols(spark, table, bars, selection.docs.select("symbol"))
     return RunResult(bars=bars, rejects=selection.rejects, gate_opened=None)
 
 
@@ -293,6 +297,6 @@ def load_formatted_listing(spark: SparkSession, listing: DataFrame, table: str,
         F.lit(None).cast("int").alias("first_bad_line"),
     )
     bad = refused.select("symbol", F.lit(None).cast("string").alias("layout"), F.lit("bad_file").alias("problem"), "path", "first_bad_line")
-    bars = bars.checkpoint(eager=True)
+    bars = stored(bars, "csv-bars")
     warehouse.replace_all(spark, table, bars, versions)
     return CsvLoadResult(bars=bars, report=no_csv.unionByName(bad))

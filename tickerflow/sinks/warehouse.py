@@ -1,19 +1,21 @@
-"""The warehouse table of daily bars, refreshed by whole versions.
-
-The table is a plain (unpartitioned) Parquet table in the Spark catalog,
-``symbol`` first.  A refresh never rewrites files in place: it writes the
-complete new contents as a fresh version folder, then points the table at it
-with one ``ALTER TABLE ... SET LOCATION``.  Readers therefore see either the
-old rows or the new rows, never a mix or an empty table; the new rows are
-computed in full before the table is touched; and a refresh may read the
-current version while writing the next.  Old version folders are left for
-the operator's retention policy.  Refreshes of one table must not run at the
-same time: each reads the version current when it starts, and the later swap
-wins.
+"""The warehouse table of daily bars, replaced as a whole or symbol by symbol.
+
+A table that full loads replace is plain Parquet, ``symbol`` first.  A load never
+rewrites files in place: it writes the complete new contents as a fresh version
+folder, then points the table at it with one ``ALTER TABLE ... SET LOCATION``.
+Readers therefore see either the old rows or the new rows, never a mix or an
+empty table; the new rows are computed in full before the table is touched; and
+a load may read the current version while writing the next.  Old version folders
+are left for the operator's retention policy.
+
+A table that refreshes change has one folder per symbol, and a refresh writes
+only the folders of the symbols it brings.  Writers of one table must not run at
+the same time.
 """
 
 from __future__ import annotations
 
+import itertools
 import time
 import uuid
 
@@ -25,9 +27,12 @@ from tickerflow.schemas import BAR_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_DDL
 # The seven-column layout of the single-symbol table, without ``symbol``.
 BAR_TABLE_DDL = "timestamp bigint, close double, high double, low double, open double, volume bigint, date date"
 
-# Refreshed symbols are broadcast for the anti-join when at most this many.
+# Symbols are broadcast for joins when at most this many.
 BROADCAST_SYMBOLS = 1_000_000
 
+# Folders of emptied symbols dropped by one statement.
+DROPPED_AT_ONCE = 500
+
 
 def ensure_table(
     spark: SparkSession, table: str, location: str, with_symbol: bool = True, columns: str | None = None
@@ -71,21 +76,40 @@ def replace_all(spark: SparkSession, table: str, rows: DataFrame, versions: str)
     return path
 
 
-def replace_symbols(
-    spark: SparkSession, table: str, rows: DataFrame, symbols: DataFrame, versions: str
-) -> str:
-    """Replaces whole symbols: those listed in ``symbols`` get exactly their ``rows``.
+def ensure_symbol_table(spark: SparkSession, table: str, location: str) -> None:
+    """Creates the database and a bar table with one folder per symbol when absent.
+
+    The folder column repeats the symbol behind an underscore, so that an empty
+    symbol has a folder too; ``symbol`` itself stays a column of the files.
+    """
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({WAREHOUSE_DDL}, folder string) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (folder) LOCATION '{location}'"
+    )
+
+
+def replace_symbols(spark: SparkSession, table: str, rows: DataFrame, symbols: DataFrame | None = None) -> None:
+    """Replaces whole symbols of a per-symbol table, leaving every other symbol's files untouched.
 
-    Every other symbol keeps its rows exactly, repeats and NULLs included.  A
-    listed symbol with no rows ends with none.  The listed symbols are
-    broadcast to filter the current version when there are not too many.
+    ``symbols`` lists the refreshed symbols; one without ``rows`` ends with none,
+    its folder dropped from the table.  A hot symbol is written by several tasks.
+    Each folder is replaced as a whole, one after another; a run that fails in
+    between can be repeated.
     """
-    keys = symbols.select("symbol").distinct()
-    if keys.count() <= BROADCAST_SYMBOLS:
-        keys = F.broadcast(keys)
-    kept = spark.table(table).join(keys, on="symbol", how="left_anti")
-    cols = list(WAREHOUSE_COLUMNS)
-    return replace_all(spark, table, kept.select(*cols).unionByName(rows.select(*cols)), versions)
+    foldered = rows.select(*WAREHOUSE_COLUMNS, F.concat(F.lit("_"), "symbol").alias("folder"))
+    foldered.hint("rebalance", "folder").write.insertInto(table, overwrite=True)
+    if symbols is None:
+        return
+    emptied = symbols.select("symbol").distinct().join(rows.select("symbol").distinct(), "symbol", "left_anti")
+    for some in itertools.batched(emptied.toLocalIterator(), DROPPED_AT_ONCE):
+        folders = ", ".join(f"PARTITION (folder = {_literal('_' + row.symbol)})" for row in some)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {folders}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def read_table(spark: SparkSession, table: str, with_symbol: bool = True) -> DataFrame:
