@@ -171,8 +171,8 @@ def test_packed_ids_are_whole_and_in_place(documents, texts):
     own, sequences, seen = wordids.encoder(path), {}, {}
     ids = {i: np.frombuffer(b, own.dtype).tolist() + [1] for (i, _), b in zip(texts, own.encode([t or "" for _, t in texts]))}
     for r in rows:
-        piece = np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4")
-        assert r.doc_tokens == len(ids[r.doc_id]) and r.ids_crc32 == zlib.crc32(piece)
+        piece = ids[r.doc_id][r.start : r.start + r.length]
+        assert r.doc_tokens == len(ids[r.doc_id]) and np.frombuffer(r.ids, "<u4").tolist() == piece
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
         seen.setdefault(r.doc_id, []).append(r.length)
     assert all(sum(n) == len(ids[i]) * (2 if i == 3 else 1) for i, n in seen.items()) and len(seen) == len(ids)
@@ -184,6 +184,15 @@ def test_packed_ids_are_whole_and_in_place(documents, texts):
         assert at <= 64
 
 
+def test_packed_documents_have_the_checksums_of_their_ids(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    own = wordids.encoder(path)
+    for r in packing.packed_documents(spark, str(tmp_path)).join(documents.select("doc_id", "text").distinct(), "doc_id").collect():
+        ids = np.append(np.frombuffer(own.encode([r.text or ""])[0], own.dtype), 1).astype("<u4")
+        assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length])
+
+
 def test_best_cuts_are_the_cheapest():
     rng = random.Random(4)
     for _ in range(60):

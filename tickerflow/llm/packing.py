@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections import deque
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.llm.tables import read
 from tickerflow.llm.wordids import encoder, slices
 
-SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+COLUMNS = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in SCHEMA.split(", ")])
 SENTENCE_CUT, FORCED_CUT, SEQUENCE = 8, 256, 8
 TOKENS_AT_ONCE = 1_000_000
 
@@ -24,8 +25,9 @@ def packed(documents: DataFrame, vocabulary: str, size: int = 2048, end_id: int
 
     Takes ``doc_id, text``; a null text is an empty one, and every document gets
     ``end_id`` at its end.  Returns one row per piece: ``doc_id, start, length,
-    ids_crc32, doc_tokens, sequence_id, offset``.  Pieces of a sequence follow one
-    another from offset 0, and each id lies in one piece.
+    ids, doc_tokens, sequence_id, offset``.  ``ids`` are the piece's token ids, each
+    a little-endian number of 4 bytes.  Pieces of a sequence follow one another from
+    offset 0, so their ids joined by offset are the sequence; each id lies in one piece.
 
     Documents keep the order in which they are read.  Sequences end at the end of
     a document or sentence, or elsewhere only where a sentence is longer than
@@ -68,7 +70,7 @@ class _Packer:
     def flush(self, last: bool) -> pa.RecordBatch:
         """The pieces of all finished sequences; without ``last`` one stays open."""
         if not self.docs:
-            return pa.RecordBatch.from_pylist([], pa.schema([(c.split()[0], pa.int64()) for c in SCHEMA.split(", ")]))
+            return pa.RecordBatch.from_pylist([], COLUMNS)
         flat = np.concatenate([ids[done:] for _, done, ids in self.docs])
         doc_ends = np.cumsum([len(ids) - done for _, done, ids in self.docs])
         cuts = best_cuts(flat.size, doc_ends, np.flatnonzero(self.ends[flat]) + 1, self.size)
@@ -77,18 +79,18 @@ class _Packer:
         bounds = np.union1d(cuts, doc_ends[doc_ends <= upto])
         starts, lengths = bounds[:-1] if bounds[0] == 0 else np.concatenate([[0], bounds[:-1]]), np.diff(np.union1d(bounds, [0]))
         doc, window = np.searchsorted(doc_ends, starts, "right"), np.searchsorted(cuts, starts, "right") - 1
-        wide = flat.astype("<u4")
-        sums = [zlib.crc32(wide[a : a + n]) for a, n in zip(starts.tolist(), lengths.tolist())]
+        wide = flat.astype("<u4").tobytes()
+        pieces = [wide[4 * a : 4 * (a + n)] for a, n in zip(starts.tolist(), lengths.tolist())]
         sizes, before = np.array([len(ids) for _, _, ids in self.docs]), np.array([done for _, done, _ in self.docs])
         first = np.concatenate([[0], doc_ends[:-1]])
-        columns = [pa.array([self.docs[i][0] for i in doc.tolist()], pa.int64()), starts - first[doc] + before[doc], lengths, sums, sizes[doc], self.next + window, starts - cuts[window]]
+        columns = [pa.array([self.docs[i][0] for i in doc.tolist()], pa.int64()), starts - first[doc] + before[doc], lengths, pieces, sizes[doc], self.next + window, starts - cuts[window]]
         self.next += len(cuts) - 1
         k = int(np.searchsorted(doc_ends, upto, "right"))
         rest = self.docs[k:]
         if rest and upto > first[k]:
             rest[0] = rest[0][0], int(rest[0][1] + upto - first[k]), rest[0][2]
         self.docs, self.waiting = rest, int(flat.size - upto)
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=[c.split()[0] for c in SCHEMA.split(", ")])
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, COLUMNS)], schema=COLUMNS)
 
 
 def best_cuts(total: int, doc_ends: np.ndarray, sentence_ends: np.ndarray, size: int) -> np.ndarray:
@@ -128,5 +130,6 @@ def best_cuts(total: int, doc_ends: np.ndarray, sentence_ends: np.ndarray, size:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All ``documents`` packed into sequences of 2048 ids of the byte-level vocabulary."""
-    return packed(read(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """All ``documents`` packed into sequences of 2048 ids of the byte-level vocabulary, with a checksum of each piece's ids."""
+    pieces = packed(read(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
