@@ -104,6 +104,17 @@ def test_repeated_passage_is_found_and_cut(spark):
     assert all(passage not in left[i] and len(left[i]) > 100 for i in (1, 2, 3))
 
 
+def test_near_copies_link_whatever_else_shares_their_phrases(spark):
+    rng, rows = random.Random(6), []
+    for i in range(0, 120, 3):
+        first = words(rng, 30)
+        second = first[:-5] + words(rng, 5)  # too far from the first
+        third = words(rng, 1) + second[1:]
+        rows += [(i + k, f"{' '.join(w)}.") for k, w in enumerate((first, second, third))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(i + 2, i + 1) for i in range(0, 120, 3)]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(3)

@@ -48,10 +48,10 @@ def near_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     stars = filed.where("id != first").select("id", "n", "bits", "first").distinct()
     stars = stars.alias("a").join(facts.alias("b"), F.col("a.first") == F.col("b.id")).where(_alike(percent))
-    links = saved(_confirmed(stars.select(F.col("a.first").alias("a"), F.col("a.id").alias("b")), full, percent), "links")
+    links = saved(confirmed(stars.select(F.col("a.first").alias("a"), F.col("a.id").alias("b")), full, percent), "links")
     groups = saved(components(links), "text-groups")
 
-    more = saved(_links_between_groups(filed, groups, full, percent), "more-links")
+    more = saved(links_between_groups(filed, groups, full, percent), "more-links")
     if more.take(1):
         groups = saved(components(links.unionByName(more)), "text-groups")
 
@@ -59,7 +59,7 @@ def near_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     return result.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _links_between_groups(filed: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def links_between_groups(filed: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that join groups, among the documents that share a file's first one.
 
     Each side is dealt into blocks of at most about ``BLOCK_SETS`` sets and
@@ -166,7 +166,7 @@ def _full_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return with_ids(documents.selectExpr("cast(doc_id as long) doc_id", "text"), ids).mapInArrow(run, "id long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets overlap enough."""
     pairs = pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))

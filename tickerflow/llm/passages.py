@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.components import components
+from tickerflow.llm.near_texts import confirmed, links_between_groups
 from tickerflow.llm.shingles import mixed, sets, signatures
 from tickerflow.llm.tables import free_name, read, saved, with_facts, with_ids
 from tickerflow.llm.wordids import slices
 
 SHINGLE = 5
 LEAST_WORDS = 8
+#: MinHash values that name a file: one alone would gather all paragraphs with a common phrase.
+VALUES = 2
+CELL_SETS = 1000
 PARAGRAPH_END = re.compile(r"[.!?\n]+\s*")
 
 
@@ -31,33 +35,34 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
 
     A passage copied into other text keeps its sentences but not its line, so the
     paragraphs compared here end at a line or sentence end and have 8 words or more.
-    They are filed under as many MinHash values of their five-word shingles as the wanted
-    ``recall`` takes.  Each is compared with the earliest document's paragraph in a
-    file, by the exact Jaccard similarity of their shingles.  Linked paragraphs form
+    They are filed under as many pairs of MinHash values of their five-word shingles as
+    the wanted ``recall`` takes; equal shingle sets count as one.  The sets of a file are
+    compared with its first one, by their exact Jaccard similarity, and those that this
+    leaves in different groups with one another, in blocks.  Linked paragraphs form
     components, and all but those of a component's first document are repeats.
     Repeats that follow one another, with at most one paragraph between, are one passage;
     passages below ``least_words`` words are left alone.
     """
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-    filed = saved(texts.mapInArrow(_file(bands), "file long, doc_id long, unit int"), "paragraph-files")
-    shared = filed.groupBy("file").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("file", "first")
-    filed = saved(filed.join(shared, "file"), "shared-paragraphs")
-    firsts = filed.where("doc_id = first").groupBy("file").agg(F.min("unit").alias("first_unit"))
-    pairs = filed.where("doc_id > first").join(firsts, "file").select("doc_id", "unit", "first", "first_unit").distinct()
-
-    units = with_ids(texts, filed).mapInArrow(_units, "doc_id long, unit int, start int, end int, n_words int, shingles array<long>")
-    units = units.join(filed.select("doc_id", "unit").distinct(), ["doc_id", "unit"]).withColumn("id", F.xxhash64("doc_id", "unit"))
-    units = saved(units, "paragraphs")
-    ids = F.xxhash64("doc_id", "unit").alias("a"), F.xxhash64("first", "first_unit").alias("b")
-    pairs = pairs.select(*ids).join(units.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-    pairs = pairs.join(units.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = pairs.where(common >= (F.size("set_a") + F.size("set_b") - common) * F.lit(similarity)).select("a", "b")
-    groups = components(links)
-    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-
-    members = units.drop("shingles").join(groups.withColumnRenamed("node", "id"), "id")
+    percent = round(similarity * 100, 9)
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity**VALUES))
+    filed = saved(texts.mapInArrow(_file(bands), "file long, doc_id long, id long, n int"), "paragraph-files")
+    shared = filed.groupBy("file").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("id").alias("first"), F.max("id").alias("last")).where("a < b")
+    filed = saved(filed.join(shared.select("file", "first", "last"), "file").drop("file"), "shared-paragraphs")
+    sets_of = saved(filed.where("first < last").select("first", "id", "n").distinct(), "filed-sets")
+
+    units = with_ids(texts, filed).mapInArrow(_units, "doc_id long, unit int, start int, end int, n_words int, id long, shingles array<long>")
+    units = saved(units.join(filed.select("doc_id", "id").distinct(), ["doc_id", "id"], "left_semi"), "paragraphs")
+    full = units.select("id", "shingles").join(sets_of.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    full = saved(full, "paragraph-sets")
+    stars = sets_of.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    links = saved(confirmed(stars, full, percent), "links")
+    groups = saved(components(links), "paragraph-groups")
+    more = saved(links_between_groups(_in_cells(sets_of), groups, full, percent), "more-links")
+    if more.take(1):
+        groups = saved(components(links.unionByName(more)), "paragraph-groups")
+
+    members = units.drop("shingles").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     first = members.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"))
     repeats = members.join(first, "component").where("doc_id > first_doc_id")
     order = Window.partitionBy("doc_id").orderBy("unit")
@@ -67,6 +72,13 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
     return found.where(F.col("n_words") >= least_words).drop("run")
 
 
+def _in_cells(filed: DataFrame) -> DataFrame:
+    """``filed`` without files of two sets, which are compared already, and with many small files in one cell."""
+    sizes = filed.groupBy("first").agg(F.count("*").alias("size")).where("size > 2")
+    cell = F.pmod(F.xxhash64("first"), F.lit(max(1, filed.count() // CELL_SETS)))
+    return filed.join(sizes, "first").select(F.when(F.col("size") <= CELL_SETS // 4, cell).otherwise(F.col("first")).alias("first"), "id", "n")
+
+
 def _paragraphs(texts: list[str]):
     """Text number, number within the text, start, end and word count of each long paragraph, and its text.
 
@@ -95,14 +107,20 @@ def _long_sets(texts: list[str]):
     return [p[:5] for p, n in zip(found, sizes.tolist()) if n], hashes, (np.cumsum(sizes) - sizes)[sizes > 0]
 
 
+def _prints(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One number for each shingle set."""
+    return mixed(np.add.reduceat(mixed(hashes), starts)).view(np.int64) if len(starts) else np.empty(0, np.int64)
+
+
 def _file(bands: int):
     def run(batches):
         for batch in slices(batches, "text"):
             found, hashes, starts = _long_sets(batch["text"].to_pylist())
             doc = batch["doc_id"].to_numpy()[[p[0] for p in found]] if found else np.empty(0, np.int64)
-            files = mixed(signatures(hashes, starts, bands) + np.arange(bands, dtype=np.uint64)).view(np.int64)
-            unit = np.array([p[1] for p in found], np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(files.ravel()), pa.array(np.repeat(doc, bands)), pa.array(np.repeat(unit, bands))], names=["file", "doc_id", "unit"])
+            values = mixed(signatures(hashes, starts, bands * VALUES) + np.arange(bands * VALUES, dtype=np.uint64))
+            files = mixed(values.reshape(-1, bands, VALUES).sum(axis=2)).view(np.int64)
+            facts = doc, _prints(hashes, starts), np.diff(np.append(starts, len(hashes))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(files.ravel()), *(pa.array(np.repeat(f, bands)) for f in facts)], names=["file", "doc_id", "id", "n"])
 
     return run
 
@@ -112,7 +130,7 @@ def _units(batches):
         found, hashes, starts = _long_sets(batch["text"].to_pylist())
         table = np.array(found, np.int64).reshape(-1, 5)
         lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)).astype(np.int32), hashes.view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *(pa.array(table[:, i].astype(np.int32)) for i in range(1, 5)), lists], names=["doc_id", "unit", "start", "end", "n_words", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *(pa.array(table[:, i].astype(np.int32)) for i in range(1, 5)), pa.array(_prints(hashes, starts)), lists], names=["doc_id", "unit", "start", "end", "n_words", "id", "shingles"])
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
