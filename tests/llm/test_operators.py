@@ -115,6 +115,15 @@ def test_near_copies_link_whatever_else_shares_their_phrases(spark):
     assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(i + 2, i + 1) for i in range(0, 120, 3)]
 
 
+def test_own_text_between_repeats_stays(spark):
+    rng = random.Random(9)
+    a, b, own, short = (" ".join(words(rng, n)) + ". " for n in (25, 25, 30, 4))
+    rows = [(1, a + short + b), (2, a + own + b), (3, a + short + b), (4, f"{a}\nmy own line\n{b}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text.strip() for r in passages.without_spans(docs, passages.repeated_passages(docs)).collect()}
+    assert left == {1: rows[0][1].strip(), 2: own.strip(), 3: "", 4: "my own line"}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ LEAST_WORDS = 8
 #: MinHash values that name a file: one alone would gather all paragraphs with a common phrase.
 VALUES = 2
 CELL_SETS = 1000
+#: Places in code points and in words; ``rest`` counts the words left out just before, ``rest_print`` stands for them.
+UNITS = "doc_id long, start int, end int, first_word int, last_word int, rest int, rest_print long, id long, shingles array<long>"
 PARAGRAPH_END = re.compile(r"[.!?\n]+\s*")
 
 
@@ -40,8 +43,9 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
     compared with its first one, by their exact Jaccard similarity, and those that this
     leaves in different groups with one another, in blocks.  Linked paragraphs form
     components, and all but those of a component's first document are repeats.
-    Repeats that follow one another, with at most one paragraph between, are one passage;
-    passages below ``least_words`` words are left alone.
+    Repeats that follow one another are one passage, also across a rest too short to
+    compare if the same words stand before such a paragraph in an earlier document.
+    Nothing else between repeats is part of a passage.  Passages below ``least_words`` words are left alone.
     """
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     percent = round(similarity * 100, 9)
@@ -51,7 +55,7 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
     filed = saved(filed.join(shared.select("file", "first", "last"), "file").drop("file"), "shared-paragraphs")
     sets_of = saved(filed.where("first < last").select("first", "id", "n").distinct(), "filed-sets")
 
-    units = with_ids(texts, filed).mapInArrow(_units, "doc_id long, unit int, start int, end int, n_words int, id long, shingles array<long>")
+    units = with_ids(texts, filed).mapInArrow(_units, UNITS)
     units = saved(units.join(filed.select("doc_id", "id").distinct(), ["doc_id", "id"], "left_semi"), "paragraphs")
     full = units.select("id", "shingles").join(sets_of.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     full = saved(full, "paragraph-sets")
@@ -63,12 +67,15 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
         groups = saved(components(links.unionByName(more)), "paragraph-groups")
 
     members = units.drop("shingles").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    first = members.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"))
-    repeats = members.join(first, "component").where("doc_id > first_doc_id")
-    order = Window.partitionBy("doc_id").orderBy("unit")
-    new = F.coalesce(F.col("unit") - F.lag("unit").over(order) > 2, F.lit(True))
+    rests = members.groupBy("component", "rest_print").agg(F.min("doc_id").alias("rest_doc_id"))
+    rests = rests.join(rests.groupBy("component").agg(F.min("rest_doc_id").alias("first_doc_id")), "component")
+    repeats = members.join(rests, ["component", "rest_print"]).where("doc_id > first_doc_id")
+    order = Window.partitionBy("doc_id").orderBy("first_word", "last_word")
+    begin = F.col("first_word") - F.when(F.col("rest_doc_id") < F.col("doc_id"), F.col("rest")).otherwise(0)
+    new = F.coalesce(F.lag("last_word").over(order) < begin, F.lit(True))
     runs = repeats.withColumn("run", F.sum(new.cast("int")).over(order)).groupBy("doc_id", "run")
-    found = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"), F.min("component").alias("component_id"))
+    n_words = (F.max("last_word") - F.min("first_word")).cast("long")
+    found = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), n_words.alias("n_words"), F.min("first_doc_id").alias("first_doc_id"), F.min("component").alias("component_id"))
     return found.where(F.col("n_words") >= least_words).drop("run")
 
 
@@ -79,32 +86,39 @@ def _in_cells(filed: DataFrame) -> DataFrame:
     return filed.join(sizes, "first").select(F.when(F.col("size") <= CELL_SETS // 4, cell).otherwise(F.col("first")).alias("first"), "id", "n")
 
 
-def _paragraphs(texts: list[str]):
-    """Text number, number within the text, start, end and word count of each long paragraph, and its text.
+def _paragraphs(texts: list[str]) -> list[tuple]:
+    """Text number, start, end, first and last word, rest and its print (as in ``UNITS``), and text of each long paragraph.
 
     Sentences below 8 words are joined with the next ones of their line.
     """
     out = []
     for i, text in enumerate(texts):
-        at = k = 0
+        at = done = word = 0
         for mark in [*PARAGRAPH_END.finditer(text), None]:
             end = mark.end() if mark else len(text)
             # Fewer characters leave no room for 8 words.
             words = len((part := text[at:end]).split()) if end - at > 2 * LEAST_WORDS - 2 else 0
             if words >= LEAST_WORDS:
-                out.append((i, k, at, end, words, part))
+                rest = text[done:at].split()
+                word += len(rest)
+                out.append((i, at, end, word, word + words, len(rest), _print(rest), part))
+                word, done = word + words, end
             if words >= LEAST_WORDS or mark and "\n" in mark[0]:
-                at, k = end, k + 1
+                at = end
     return out
 
 
+def _print(words: list[str]) -> int:
+    return zlib.crc32(" ".join(words).lower().encode())
+
+
 def _long_sets(texts: list[str]):
     """Paragraphs of at least 8 words with their shingle sets: hashes, and where each set starts."""
     found = _paragraphs(texts)
-    hashes, text = sets([p[5] for p in found], SHINGLE)
+    hashes, text = sets([p[-1] for p in found], SHINGLE)
     sizes = np.bincount(text, minlength=len(found))
     # White space beyond ASCII may leave a paragraph without a word of its own.
-    return [p[:5] for p, n in zip(found, sizes.tolist()) if n], hashes, (np.cumsum(sizes) - sizes)[sizes > 0]
+    return [p[:-1] for p, n in zip(found, sizes.tolist()) if n], hashes, (np.cumsum(sizes) - sizes)[sizes > 0]
 
 
 def _prints(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -128,9 +142,10 @@ def _file(bands: int):
 def _units(batches):
     for batch in slices(batches, "text"):
         found, hashes, starts = _long_sets(batch["text"].to_pylist())
-        table = np.array(found, np.int64).reshape(-1, 5)
+        table = np.array(found, np.int64).reshape(-1, 7)
+        places = [pa.array(table[:, i].astype(np.int32)) for i in range(1, 6)]
         lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)).astype(np.int32), hashes.view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *(pa.array(table[:, i].astype(np.int32)) for i in range(1, 5)), pa.array(_prints(hashes, starts)), lists], names=["doc_id", "unit", "start", "end", "n_words", "id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *places, pa.array(table[:, 6]), pa.array(_prints(hashes, starts)), lists], names=[c.split()[0] for c in UNITS.split(", ")])
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
