@@ -124,6 +124,22 @@ def test_own_text_between_repeats_stays(spark):
     assert left == {1: rows[0][1].strip(), 2: own.strip(), 3: "", 4: "my own line"}
 
 
+@pytest.mark.parametrize("per_line", [5, 1000])
+def test_passages_in_short_lines_and_without_marks_are_found(spark, per_line):
+    rng, rows = random.Random(10), []
+    for i in range(0, 40, 2):
+        passage = words(rng, 70)
+        for k in range(2):
+            text = words(rng, rng.randint(40, 60)) + passage + words(rng, rng.randint(40, 60))
+            rows.append((i + k, "\n".join(" ".join(text[j : j + per_line]) for j in range(0, len(text), per_line))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(i + 1, i) for i in range(0, 40, 2)]
+    for r in found:  # near copies count, so a piece may reach a word or two beyond the passage
+        cut = shingle_set(rows[r.doc_id][1][r.start : r.end], 5)
+        assert len(cut & shingle_set(rows[r.first_doc_id][1], 5)) >= 0.8 * len(cut)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(3)

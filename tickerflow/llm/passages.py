@@ -26,6 +26,11 @@ CELL_SETS = 1000
 #: Places in code points and in words; ``rest`` counts the words left out just before, ``rest_print`` stands for them.
 UNITS = "doc_id long, start int, end int, first_word int, last_word int, rest int, rest_print long, id long, shingles array<long>"
 PARAGRAPH_END = re.compile(r"[.!?\n]+\s*")
+WORD = re.compile(r"\S+")
+#: Words up to which a sentence, and a run of short lines or sentences, stays whole.
+LONGEST_SENTENCE, LONGEST_RUN = 40, 16
+#: A cut's hash is the least among so many word pairs on either side.
+REACH = 4
 
 
 def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: float = 0.99, least_words: int = 20) -> DataFrame:
@@ -38,6 +43,8 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
 
     A passage copied into other text keeps its sentences but not its line, so the
     paragraphs compared here end at a line or sentence end and have 8 words or more.
+    Short lines and sentences are joined, and long stretches without such an end are
+    cut at places that depend on the words there alone, so that copies are cut alike.
     They are filed under as many pairs of MinHash values of their five-word shingles as
     the wanted ``recall`` takes; equal shingle sets count as one.  The sets of a file are
     compared with its first one, by their exact Jaccard similarity, and those that this
@@ -87,9 +94,10 @@ def _in_cells(filed: DataFrame) -> DataFrame:
 
 
 def _paragraphs(texts: list[str]) -> list[tuple]:
-    """Text number, start, end, first and last word, rest and its print (as in ``UNITS``), and text of each long paragraph.
+    """Text number, start, end, first and last word, rest and its print (as in ``UNITS``), and text of each paragraph.
 
-    Sentences below 8 words are joined with the next ones of their line.
+    Sentences and lines of 8 words or more stand alone, whatever is before them.
+    Shorter ones between them are joined, and left out where all have less than 8 words.
     """
     out = []
     for i, text in enumerate(texts):
@@ -98,16 +106,42 @@ def _paragraphs(texts: list[str]) -> list[tuple]:
             end = mark.end() if mark else len(text)
             # Fewer characters leave no room for 8 words.
             words = len((part := text[at:end]).split()) if end - at > 2 * LEAST_WORDS - 2 else 0
-            if words >= LEAST_WORDS:
-                rest = text[done:at].split()
+            if words >= LEAST_WORDS or not mark:
+                short = text[done : at if words >= LEAST_WORDS else end]
+                rest = short.split()
+                if len(rest) >= LEAST_WORDS:
+                    out += [(i, done + a, done + b, word + v, word + w, 0, 0, short[a:b]) for a, b, v, w in _pieces(short, len(rest), LONGEST_RUN)]
+                    word, rest = word + len(rest), []
                 word += len(rest)
-                out.append((i, at, end, word, word + words, len(rest), _print(rest), part))
-                word, done = word + words, end
-            if words >= LEAST_WORDS or mark and "\n" in mark[0]:
-                at = end
+                if words >= LEAST_WORDS:
+                    for a, b, v, w in _pieces(part, words, LONGEST_SENTENCE):
+                        out.append((i, at + a, at + b, word + v, word + w, 0 if v else len(rest), 0 if v else _print(rest), part[a:b]))
+                    word += words
+                done = end
+            at = end
     return out
 
 
+def _pieces(text: str, n_words: int, most: int) -> list[tuple[int, int, int, int]]:
+    """Start, end, first and last word of ``text``, or of overlapping pieces of it if it has more than ``most`` words.
+
+    A piece runs from one cut to the next but one, so each has at least 10 words.
+    """
+    if n_words <= most:
+        return [(0, len(text), 0, n_words)]
+    found = list(WORD.finditer(text))
+    words = [w[0].lower() for w in found]
+    pairs = np.array([zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])])
+    near = np.lib.stride_tricks.sliding_window_view(pairs, 2 * REACH + 1)
+    # Words that repeat over and over have no such place and stay together.
+    least = (near[:, REACH] < near[:, :REACH].min(axis=1)) & (near[:, REACH] <= near[:, REACH + 1 :].min(axis=1))
+    cuts = [0, *(np.flatnonzero(least) + REACH).tolist(), len(words)]
+    if cuts[1] < REACH + 1:
+        del cuts[1]
+    starts = [0, *(w.start() for w in found[1:]), len(text)]
+    return [(starts[a], starts[b], a, b) for a, b in zip(cuts, cuts[2:] or cuts[1:])]
+
+
 def _print(words: list[str]) -> int:
     return zlib.crc32(" ".join(words).lower().encode())
 
