@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickerflow.llm import idstore, language, near_texts, packing, passages, personal, pieces, topk, toxicity, vectors_near, wordids
 from tickerflow.llm.components import components
 
@@ -267,6 +268,18 @@ def test_personal_data_of_known_kinds_and_behind_known_words(spark):
     assert got[21] == "ip:2:9,card:21:40,phone:60:77"
 
 
+def test_corpus_steps_decide_for_rows_without_an_id_of_their_own(spark):
+    # Invented addresses.
+    line = "please write to {} about the seven green boats in the old harbour"
+    rows = [(None, line.format("ann@mail.example.com")), (None, "nothing to hide here"), (7, "🙂 x@mail.example.com"), (7, "other words, same number"), (8, "twice"), (8, "twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hidden = corpus_pipeline.mask_personal_data(spark, docs, "")
+    want = [(None, line.format("[email]")), rows[1], (7, "🙂 [email]"), *rows[3:]]
+    assert sorted(map(str, map(tuple, hidden.collect()))) == sorted(map(str, want))
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, rows[:5]))
+
+
 def test_language_spans_and_held_out_accuracy(spark):
     rng = random.Random(7)
     stems = {"aa": ["lomi", "rato", "sena", "vilu"], "bb": ["kjrt", "stvk", "brnd", "ghkl"]}
