@@ -268,6 +268,18 @@ def test_personal_data_of_known_kinds_and_behind_known_words(spark):
     assert got[21] == "ip:2:9,card:21:40,phone:60:77"
 
 
+def test_discovered_identifiers_lead_to_further_ones(spark):
+    # Invented contacts and numbers.
+    rows = [(i, f"reach agent at m{i}x@mail.example.com now") for i in range(20)]
+    rows += [(100 + i, f"reach agent at QX77KD90{i}ZZ now") for i in range(6)]
+    rows += [(200 + i, f"the member number QX77KD90{i}ZZ applies") for i in range(6)]
+    rows += [(300, "the member number HH31LM5520 applies"), (301, "HH31LM5520"), (302, "some other PLAIN12345 word")]
+    found = personal.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.s for r in found.select("doc_id", personal.listed("added").alias("s")).collect()}
+    assert got[100] == "identifier:15:26" and got[200] == "identifier:18:29"
+    assert (got[300], got[301], got[302]) == ("identifier:18:28", "identifier:0:10", "")
+
+
 def test_corpus_steps_decide_for_rows_without_an_id_of_their_own(spark):
     # Invented addresses.
     line = "please write to {} about the seven green boats in the old harbour"

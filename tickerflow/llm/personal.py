@@ -74,7 +74,8 @@ def personal_data(documents: DataFrame, rounds: int = 3, confidence: float = 0.6
     that follow them form a graph.  In each round a pattern's score is the mean score
     of its values (seeds: 1), damped where it has few, and an unknown value's score is
     the mean of its patterns'.  Unknown values behind a pattern that scores
-    ``confidence`` and has ``least_seeds`` seeds are added.
+    ``confidence`` and has ``least_seeds`` seeds are discovered: they are seeds from the
+    next round on, and each of their occurrences is added, whatever is before it.
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), base_matches(text).alias("base"), matches(text, IDENTIFIER).alias("other"))
@@ -83,17 +84,18 @@ def personal_data(documents: DataFrame, rounds: int = 3, confidence: float = 0.6
 
     context = F.lower(F.regexp_extract("m.before", CONTEXT, 1)).alias("pattern")
     seeds = found.select("row", F.explode("base").alias("m")).select(context, F.col("m.value").alias("value"), F.lit(True).alias("seed"))
-    others = found.select("row", F.explode("other").alias("m")).select("row", "m.start", "m.end", context, F.col("m.value").alias("value")).where("pattern != ''")
-    graph = seeds.where("pattern != ''").unionByName(others.select("pattern", "value", F.lit(False).alias("seed"))).distinct()
-    graph = saved(graph.withColumn("score", F.col("seed").cast("double")), "patterns")
+    others = found.select("row", F.explode("other").alias("m")).select("row", "m.start", "m.end", context, F.col("m.value").alias("value"))
+    graph = seeds.where("pattern != ''").unionByName(others.where("pattern != ''").select("pattern", "value", F.lit(False).alias("seed"))).distinct()
+    graph = saved(graph.withColumn("known", F.col("seed")).withColumn("score", F.col("seed").cast("double")), "patterns")
     for _ in range(rounds):
-        patterns = graph.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-        values = graph.where("NOT seed").join(patterns, "pattern").groupBy("value").agg(F.avg("trust").alias("new"))
-        scored = graph.where("NOT seed").drop("score").join(values, "value").withColumnRenamed("new", "score")
+        patterns = graph.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.sum(F.col("known").cast("int")).alias("seeds"))
+        trusted = (F.col("trust") >= confidence) & (F.col("seeds") >= least_seeds)
+        values = graph.where("NOT seed").join(patterns, "pattern").groupBy("value").agg(F.avg("trust").alias("new"), F.max(trusted).alias("found"))
+        scored = graph.where("NOT seed").join(values, "value").withColumn("known", F.col("known") | F.col("found"))
+        scored = scored.withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.col("new"))).drop("new", "found")
         graph = saved(graph.where("seed").unionByName(scored), "patterns")
-    patterns = graph.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-    trusted = patterns.where((F.col("trust") >= confidence) & (F.col("seeds") >= least_seeds)).select("pattern")
-    added = others.join(trusted, "pattern").groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end")).alias("added"))
+    discovered = graph.where("known AND NOT seed").select("value").distinct()
+    added = others.join(discovered, "value").groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end")).alias("added"))
     base = F.transform("base", lambda m: F.struct(m["start"], m["kind"], m["end"])).cast(f"array<{SPAN}>")
     return found.join(added, "row", "left").select("doc_id", base.alias("base"), F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added"))
 
