@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -17,6 +16,7 @@ TABLES = (
     "landed_payloads",
     "formatted_files",
     "warehouse_rows",
+    "events",
 )
 
 
@@ -54,14 +54,19 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(df, tables_dir: str, sql: str) -> None:
+    """The same columns and rows; floats up to rounding, as both engines add in their own order."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
-    left = Counter(tuple(_norm(v) for v in r) for r in s_rows)
-    right = Counter(tuple(_norm(v) for v in r) for r in d_rows)
-    only_spark = left - right
-    only_duck = right - left
-    assert not only_spark and not only_duck, (
-        f"{len(s_rows)} vs {len(d_rows)} rows; only in Spark: {list(only_spark.items())[:5]}; "
-        f"only in DuckDB: {list(only_duck.items())[:5]}"
-    )
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    left, right = ([tuple(map(_norm, r)) for r in rows] for rows in (s_rows, d_rows))
+    floats = {i for r in left + right for i, v in enumerate(r) if isinstance(v, float)}
+    # Sorted by what must be equal first, rows that belong together meet.
+    order = lambda r: ([repr(v) for i, v in enumerate(r) if i not in floats], [(r[i] is None, r[i] or 0) for i in sorted(floats)])
+    wrong = [(a, b) for a, b in zip(sorted(left, key=order), sorted(right, key=order)) if not all(map(_same, a, b))]
+    assert not wrong, f"{len(wrong)} of {len(left)} rows differ, Spark's first: {wrong[:5]}"
+
+
+def _same(a, b) -> bool:
+    numbers = isinstance(a, float) and isinstance(b, (int, float))
+    return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-12) if numbers else a == b

@@ -8,37 +8,31 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import _norm, duckdb_rows, spark_rows
+from tests.compare import assert_same_rows
 from tickerflow.jobs import history as jobs
 from tickerflow.jobs import history_sql as sql
+from tickerflow.jobs import research_sql
 from tickerflow.plans import history
 from tickerflow.plans.pipeline import Stores
 from tickerflow.storage import new_name, new_run_dir
 
 CASES = [
-    (jobs.price_history, sql.PRICE_HISTORY_SQL, 2),
-    (jobs.period_bars, sql.PERIOD_BARS_SQL, 3),
-    (jobs.price_indicators, sql.PRICE_INDICATORS_SQL, 2),
-    (jobs.symbol_dimension, sql.SYMBOL_DIMENSION_SQL, 1),
-    (jobs.exchange_index, sql.EXCHANGE_INDEX_SQL, 2),
+    (jobs.price_history, sql.PRICE_HISTORY_SQL),
+    (jobs.price_versions, research_sql.PRICE_VERSIONS_SQL),
+    (jobs.period_bars, sql.PERIOD_BARS_SQL),
+    (jobs.price_indicators, sql.PRICE_INDICATORS_SQL),
+    (jobs.symbol_dimension, sql.SYMBOL_DIMENSION_SQL),
+    (jobs.exchange_index, sql.EXCHANGE_INDEX_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,statement,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, data_root, folder, job, statement, keys):
-    """Rows agree by key; floats up to rounding, as both engines add in their own order."""
+@pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, data_root, folder, job, statement):
     tables = os.path.join(data_root, folder)
-    names, rows = spark_rows(job(spark, tables))
-    expected_names, expected = duckdb_rows(tables, statement)
-    assert names == expected_names
-    found, wanted = ({tuple(map(_norm, r[:keys])): r[keys:] for r in side} for side in (rows, expected))
-    assert len(rows) == len(found) == len(expected) and found.keys() == wanted.keys()
-    for key, values in found.items():
-        for a, b in zip(values, wanted[key]):
-            same = math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-12) if isinstance(a, float) and b is not None else a == b
-            assert same, (key, values, wanted[key])
+    assert_same_rows(job(spark, tables), tables, statement)
 
 
 DAY = 86400
@@ -80,3 +74,25 @@ def test_indicators_on_hand_stated_rows(spark):
     assert [r.daily_return for r in out] == [None, -1.0, None, 1.0, -0.5]
     assert [r.average_close for r in out] == [None, 5.0, 2.5, 7.5, 7.5]
     assert [r.volatility for r in out][:4] == [None] * 4 and math.isclose(out[4].volatility, 1.5 / math.sqrt(2))
+
+
+def test_months_without_new_bars_keep_their_files(spark):
+    table, stores = f"tickerflow.{new_name('history_test')}", Stores.under(new_run_dir(spark, "history-test"))
+    files = lambda: {f for (f,) in spark.table(table).select(F.input_file_name()).distinct().collect()}
+    history.extend_history(spark, _landed(spark, [_snapshot(1, 1, {1: 10.0, 40: 11.0})]), table, stores)
+    before = files()
+    history.extend_history(spark, _landed(spark, [_snapshot(2, 2, {2: 12.0})]), table, stores)
+    assert {f for f in before if "month=2024-02" in f} == {f for f in files() if "month=2024-02" in f} != set()
+    bars = jobs.price_indicators(spark, "no such folder", standing=table).collect()
+    assert sorted((r.date.month, r.date.day, r.close) for r in bars) == [(1, 1, 10.0), (1, 2, 12.0), (2, 9, 11.0)]
+
+
+def test_versions_on_hand_stated_landings(spark):
+    # Landed in March on the day of their id; the third repeats the first one's prices.
+    landed = [_snapshot(1, 1, {1: 10.0, 2: None}), _snapshot(2, 2, {1: 11.0, 2: 20.0}), _snapshot(3, 3, {1: 10.0})]
+    for i, row in enumerate(landed):
+        landed[i] = row[:4] + (row[4].replace(f'"volume": [{row[0]}', '"volume": [7'),)
+    stores = Stores.under(new_run_dir(spark, "versions-test"))
+    rows = history.store_versions(spark, _landed(spark, landed), f"tickerflow.{new_name('versions_test')}", stores).collect()
+    got = sorted((r.date.day, r.known_from.day, r.known_until and r.known_until.day, r.close) for r in rows)
+    assert got == [(1, 1, 2, 10.0), (1, 2, 3, 11.0), (1, 3, None, 10.0), (2, 1, 2, None), (2, 2, None, 20.0)]

@@ -30,6 +30,11 @@ HISTORY_DDL = (
     "volume bigint, run_date date, landed_at timestamp, payload_id bigint, block int, bar int"
 )
 
+VERSIONS_DDL = (
+    "symbol string, date date, known_from timestamp, known_until timestamp, timestamp bigint, "
+    "close double, high double, low double, open double, volume bigint"
+)
+
 
 def best_bars(bars: DataFrame) -> DataFrame:
     """One whole bar per symbol and date.
@@ -44,20 +49,55 @@ def best_bars(bars: DataFrame) -> DataFrame:
     return best.select("symbol", "date", *[F.col("_b")[c].alias(c) for c in ("timestamp", *MEASURES, *_RECENCY)])
 
 
+def dated_bars(landed: DataFrame, quarantine: str) -> DataFrame:
+    """The bars of accepted documents that have a date; rejected documents are set aside with their reason."""
+    outcomes = stored(format_outcomes(landed, extra=("landed_at",)), "history-outcomes")
+    _, rejects, _ = split_outcomes(outcomes)
+    pipeline.quarantine(rejects, quarantine)
+    return outcomes.where("reason IS NULL AND date IS NOT NULL")
+
+
 def extend_history(spark: SparkSession, landed: DataFrame, table: str, stores: pipeline.Stores) -> DataFrame:
     """Adds the bars of stored documents to the history table and returns the table.
 
-    Rejected documents are set aside with their reason.  Documents added before
-    change nothing, and an older run's document that lands late never displaces
-    a newer run's bar that has a close.  Bars without a date are left out.
+    Documents added before change nothing, and an older run's document that lands late
+    never displaces a newer run's bar that has a close.  Bars without a date are left out.
+
+    The table has one folder per calendar month.  Only months that the documents have bars
+    in are read and replaced, one after another; a load that fails in between can be repeated.
     """
-    outcomes = stored(format_outcomes(landed, extra=("landed_at",)), "history-outcomes")
-    _, rejects, _ = split_outcomes(outcomes)
-    pipeline.quarantine(rejects, stores.quarantine)
-    added = outcomes.where("reason IS NULL AND date IS NOT NULL")
-    warehouse.ensure_table(spark, table, f"{stores.versions}/v-0", columns=HISTORY_DDL)
+    month = F.date_format("date", "yyyy-MM").alias("month")
+    added = dated_bars(landed, stores.quarantine)
+    warehouse.ensure_month_table(spark, table, f"{stores.versions}/months", HISTORY_DDL)
     known = spark.table(table)
-    warehouse.replace_all(spark, table, best_bars(known.unionByName(added.select(*known.columns))), stores.versions)
+    touched = known.join(F.broadcast(added.select(month).distinct()), "month", "left_semi").drop("month")
+    merged = stored(best_bars(touched.unionByName(added.select(*touched.columns))).select(*touched.columns, month), "history-months")
+    merged.hint("rebalance", "month").write.insertInto(table, overwrite=True)
+    return spark.table(table).drop("month")
+
+
+def price_versions(bars: DataFrame) -> DataFrame:
+    """Every bar that ``best_bars`` would have picked at some moment, and from when until when.
+
+    ``bars`` are those of all documents.  A bar's life starts when its document landed and ends when
+    a better bar of that day with other values did, so the rows with ``known_from <= T`` and T before
+    ``known_until`` are the history as it was known at T.  A day's windows hold one row per landing.
+    """
+    fields = ("timestamp", *MEASURES)
+    rank = F.struct(F.col("close").isNotNull().alias("_priced"), *_RECENCY, *fields)
+    landings = bars.groupBy("symbol", "date", "landed_at").agg(F.max(rank).alias("_b"))
+    by_landing = Window.partitionBy("symbol", "date").orderBy("landed_at")
+    best = landings.withColumn("_b", F.max("_b").over(by_landing.rowsBetween(Window.unboundedPreceding, 0)))
+    values = best.withColumn("_v", F.struct(*[F.col("_b")[c].alias(c) for c in fields]))
+    changes = values.withColumn("_was", F.lag("_v").over(by_landing)).where("_was IS NULL OR NOT (_was <=> _v)")
+    until = F.lead("landed_at").over(by_landing)
+    return changes.select("symbol", "date", F.col("landed_at").alias("known_from"), until.alias("known_until"), "_v.*")
+
+
+def store_versions(spark: SparkSession, landed: DataFrame, table: str, stores: pipeline.Stores) -> DataFrame:
+    """Replaces the table of price versions with those of all ``landed`` documents and returns it."""
+    warehouse.ensure_table(spark, table, f"{stores.versions}/v-0", columns=VERSIONS_DDL)
+    warehouse.replace_all(spark, table, price_versions(dated_bars(landed, stores.quarantine)), stores.versions)
     return spark.table(table)
 
 

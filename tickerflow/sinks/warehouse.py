@@ -8,8 +8,8 @@ empty table; the new rows are computed in full before the table is touched; and
 a load may read the current version while writing the next.  Old version folders
 are left for the operator's retention policy.
 
-A table that refreshes change has one folder per symbol, and a refresh writes
-only the folders of the symbols it brings.  Writers of one table must not run at
+A table that refreshes change has one folder per symbol (or calendar month), and a
+refresh writes only the folders of the symbols (or months) it brings.  Writers of one table must not run at
 the same time.
 """
 
@@ -90,6 +90,16 @@ def ensure_symbol_table(spark: SparkSession, table: str, location: str) -> None:
     )
 
 
+def ensure_month_table(spark: SparkSession, table: str, location: str, columns: str) -> None:
+    """Creates the database and a table with one folder per calendar ``month`` when absent."""
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, month string) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (month) LOCATION '{location}'"
+    )
+
+
 def replace_symbols(spark: SparkSession, table: str, rows: DataFrame, symbols: DataFrame | None = None) -> None:
     """Replaces whole symbols of a per-symbol table, leaving every other symbol's files untouched.
 
