@@ -55,4 +55,4 @@ def test_winner_semi_join_is_broadcast_below_the_second_parse(spark, sf001):
 
 def test_symbols_are_extracted_with_one_envelope_parse(spark, sf001):
     plan = extract_symbols(_responses(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(v,ArrayType(StructType(StructField(chart") == 1
+    assert plan.count("from_json(StructField(v,ArrayType(ArrayType(StructType(StructField(chart") == 1

@@ -28,22 +28,22 @@ def _fresh() -> str:
 
 def test_land_raw_replaces_only_written_symbols(spark):
     root = _fresh() + "/raw"
-    docs = spark.createDataFrame([("A", '{"v":1}'), ("^B=", '{"v":2}'), ("0700", '{"v":3}')], "symbol string, document string")
+    docs = spark.createDataFrame([("A", '{"v":1}'), ("^B=", '{"v":2}'), ("0700", '{"v":3}'), ("", '{"v":4}')], "symbol string, document string")
     files.land_raw(docs, root)
     files.land_raw(spark.createDataFrame([("A", '{"v":9}')], "symbol string, document string"), root)
     got = {r.symbol: r.document for r in raw_store.read_raw(spark, root).collect()}
-    assert got == {"A": '{"v":9}', "^B=": '{"v":2}', "0700": '{"v":3}'}
+    assert got == {"A": '{"v":9}', "^B=": '{"v":2}', "0700": '{"v":3}', "": '{"v":4}'}
     assert "symbol=%5EB%3D" in os.listdir(root)
 
 
 def test_write_formatted_round_trip_and_emptied_symbols(spark):
     root = _fresh() + "/formatted"
-    first = _bars(spark, [("A", 1, 1.5, 2.0, 1.0, 1.25, 10, D), ("B", 2, None, None, None, None, None, None), ("C", 3, 0.1, 0.2, 0.05, 0.15, 3000000000, D)])
+    first = _bars(spark, [("A", 1, 1.5, 2.0, 1.0, 1.25, 10, D), ("B", 2, None, None, None, None, None, None), ("C", 3, 0.1, 0.2, 0.05, 0.15, 3000000000, D), ("", 4, 4.0, 4.0, 4.0, 4.0, 4, D)])
     files.write_formatted(first, root)
     second = _bars(spark, [("A", 5, 44.599998474121094, 1e-7, 1e7, 2.0, 1, D)])
     files.write_formatted(second, root, emptied=spark.createDataFrame([("B",)], "symbol string"))
     got = sorted(tuple(r) for r in formatted_csv.read_store(spark, root).collect())
-    assert got == [("A", 5, 44.599998474121094, 1e-7, 1e7, 2.0, 1, D), ("C", 3, 0.1, 0.2, 0.05, 0.15, 3000000000, D)]
+    assert got == [("", 4, 4.0, 4.0, 4.0, 4.0, 4, D), ("A", 5, 44.599998474121094, 1e-7, 1e7, 2.0, 1, D), ("C", 3, 0.1, 0.2, 0.05, 0.15, 3000000000, D)]
     for name in os.listdir(f"{root}/symbol=B"):
         if name.endswith(".csv"):
             with open(f"{root}/symbol=B/{name}") as fh:
@@ -87,17 +87,17 @@ def test_listing_a_real_store_matches_its_folders(spark):
 
 
 def test_csv_parts_refuse_whole_files(spark):
-    # Made-up file contents: one clean file with CRLF ends, one with a bad volume.
+    # Made-up file contents: one clean file with CRLF ends, one with a bad volume, one with a CR too many.
     good = "timestamp,close,high,low,open,volume,date\r\n1,1.5,2,1,1.25,10,2024-01-02\r\n,2.5,,,,,\r\n\r\n"
     bad = "header\n1,1,1,1,1,2.5,2024-01-02\n2,1,1,1,1,1,2024-01-02\n"
-    rows = [(1, "formatted/symbol=%5EA/part-1.csv", good), (2, "B/formatted_prices/part-2.csv", bad), (3, "x/y.csv", good)]
+    rows = [(1, "formatted/symbol=%5EA/part-1.csv", good), (2, "B/formatted_prices/part-2.csv", bad), (3, "x/y.csv", good), (4, "C/formatted_prices/a.csv", good[:-6] + "\r\r\n")]
     df = spark.createDataFrame(rows, "file_id bigint, path string, content string")
     parsed, refused = formatted_csv.parse_parts(df)
     assert sorted(tuple(r) for r in parsed.collect()) == [
         (1, 2, "^A", 1, 1.5, 2.0, 1.0, 1.25, 10, D),
         (1, 3, "^A", None, 2.5, None, None, None, None, None),
     ]
-    assert [(r.file_id, r.symbol, r.first_bad_line) for r in refused.collect()] == [(2, "B", 2)]
+    assert sorted((r.file_id, r.symbol, r.first_bad_line) for r in refused.collect()) == [(2, "B", 2), (4, "C", 3)]
 
 
 def test_warehouse_create_twice(spark):

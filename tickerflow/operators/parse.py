@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.json import whole_json
-from tickerflow.schemas import ENVELOPE_DDL, JSON_OPTIONS, MEASURES, PAYLOAD_DDL, TYPED_ENVELOPE_DDL
+from tickerflow.functions.json import is_json, read_object
+from tickerflow.schemas import ENVELOPE_DDL, MEASURES, PAYLOAD_DDL, TYPED_ENVELOPE_DDL
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -30,20 +30,8 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def _typed(text: Column, ddl: str) -> Column:
-    """``text`` read with the schema ``ddl``; NULL if it breaks the schema or isn't one JSON value.
-
-    The reader stops behind the first value, so the text is read as the only
-    element of an array with a field behind it: anything after the value breaks that.
-    """
-    wrapped = F.concat(F.lit('{"v":['), text, F.lit('],"end":1}'))
-    whole = F.from_json(wrapped, f"v array<struct<{ddl}>>, `end` int, _corrupt_record string", JSON_OPTIONS)
-    alone = lambda w: w["_corrupt_record"].isNull() & (w["end"] == 1) & (F.size(w["v"]) == 1)
-    return F.get(F.transform(F.array(whole), lambda w: F.when(alone(w), F.get(w["v"], F.lit(0)))), F.lit(0))
-
-
 def _envelope(body: Column) -> Column:
-    return _typed(body, ENVELOPE_DDL)
+    return read_object(body, ENVELOPE_DDL)
 
 
 def first_result(body: Column) -> Column:
@@ -74,7 +62,7 @@ def envelope_reason(body: Column, env: Column | None = None) -> Column:
         # A corrupt envelope is either not JSON at all or JSON of another shape
         # (``chart`` or ``chart.result`` of the wrong type); only the rare
         # corrupt rows pay for the second, full validity check.
-        .when(corrupt & whole_json(body).isNull(), F.lit("malformed"))
+        .when(corrupt & ~is_json(body), F.lit("malformed"))
         .when(corrupt, F.lit("no_result"))
         .when(result.isNull() | (F.size(result) == 0), F.lit("no_result"))
     )
@@ -82,7 +70,7 @@ def envelope_reason(body: Column, env: Column | None = None) -> Column:
 
 def parse_document(text: Column) -> Column:
     """Typed struct of a chart document (see ``PAYLOAD_DDL``)."""
-    return _typed(text, PAYLOAD_DDL)
+    return read_object(text, PAYLOAD_DDL)
 
 
 def json_string(value: Column) -> Column:
@@ -165,7 +153,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     in twenty: bad JSON, a shape break anywhere in the envelope) are judged by
     the exact two-step path instead, so the result equals ``parse_responses``.
     """
-    typed = computed_once(responses, _typed=_typed(F.col("body"), TYPED_ENVELOPE_DDL))
+    typed = computed_once(responses, _typed=read_object(F.col("body"), TYPED_ENVELOPE_DDL))
     clean = F.col("_typed").isNotNull() & F.col("_typed._corrupt_record").isNull()
     result = F.col("_typed.chart.result")
     first = F.get(result, 0)

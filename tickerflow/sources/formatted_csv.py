@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerflow.functions.paths import unescape_path_segment
+from tickerflow.operators.parse import computed_once
 from tickerflow.schemas import BAR_COLUMNS, WAREHOUSE_SCHEMA
+from tickerflow.storage import stored
 
 PARTITIONED = "partitioned"
 LEGACY = "legacy"
@@ -99,7 +101,7 @@ def _numbered_lines(content: Column) -> Column:
     """Array of (line, text) for every data line: the first line and empty lines are skipped."""
     lines = F.split(content, "\n", -1)
     numbered = F.transform(
-        lines, lambda text, i: F.struct((i + 1).alias("line"), F.regexp_replace(text, "\r$", "").alias("text"))
+        lines, lambda text, i: F.struct((i + 1).alias("line"), F.regexp_replace(text, r"\r\z", "").alias("text"))
     )
     return F.filter(numbered, lambda x: (x["line"] > 1) & (x["text"] != ""))
 
@@ -110,22 +112,23 @@ def parse_parts(files: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> tuple
     ``files`` holds ``path`` and ``content`` (file text) plus the ``keep``
     columns.  Returns ``(rows, refused)``: rows carry ``keep``, ``line``,
     ``symbol`` and the seven bar fields by position; refused carries ``keep``,
-    ``path``, ``symbol`` and ``first_bad_line``.
+    ``path``, ``symbol`` and ``first_bad_line``.  Every line is checked once, in a
+    pass whose stored result both tables are read from.
     """
     parts = with_folders(files).filter(F.col("name").endswith(".csv"))
-    lines = parts.withColumn("_lines", _numbered_lines(F.coalesce(F.col("content"), F.lit(""))))
-    lines = lines.withColumn("_bad", F.filter(F.col("_lines"), lambda x: ~_line_is_valid(x["text"])))
-    refused = lines.filter(F.size("_bad") > 0).select(
-        *keep, "path", "symbol", F.get(F.col("_bad"), 0)["line"].alias("first_bad_line")
-    )
-    good = lines.filter(F.size("_bad") == 0).select(*keep, "symbol", F.inline("_lines"))
-    fields = F.split(F.col("text"), ",", -1)
+    lines = computed_once(parts, _lines=_numbered_lines(F.coalesce(F.col("content"), F.lit(""))))
+    bad = F.get(F.filter("_lines", lambda x: ~_line_is_valid(x["text"])), F.lit(0))["line"]
+    checked = computed_once(lines, first_bad_line=bad)
+    # A refused file keeps one row, as does one without data lines.
+    checked = checked.select(*keep, "path", "symbol", "first_bad_line", F.explode_outer(F.when(F.col("first_bad_line").isNull(), F.col("_lines"))).alias("_l"))
+    fields = F.split(F.col("_l.text"), ",", -1)
     typed = [
         F.when(F.get(fields, i) != "", F.get(fields, i)).cast(t).alias(name)
         for i, (name, t) in enumerate(zip(BAR_COLUMNS, _TYPES))
     ]
-    rows = good.select(*keep, F.col("line").cast("int").alias("line"), "symbol", *typed)
-    return rows, refused
+    checked = stored(checked.select(*keep, "path", "symbol", "first_bad_line", F.col("_l.line").cast("int").alias("line"), *typed), "csv-lines")
+    rows = checked.where("line IS NOT NULL").select(*keep, "line", "symbol", *BAR_COLUMNS)
+    return rows, checked.where("first_bad_line IS NOT NULL").select(*keep, "path", "symbol", "first_bad_line")
 
 
 def list_store(spark: SparkSession, uri: str) -> DataFrame:
@@ -150,7 +153,8 @@ def read_store(spark: SparkSession, uri: str) -> DataFrame:
     """Bars of a partitioned formatted area, read with Spark's CSV reader.
 
     The schema is declared (symbol as a string, so ``0700`` stays text) and a
-    malformed value fails the read instead of turning into NULL.
+    malformed value fails the read instead of turning into NULL.  Bars always have a
+    symbol, so the folder that Spark names for missing values holds the empty one's.
     """
     schema = WAREHOUSE_SCHEMA
     bars = (
@@ -160,7 +164,7 @@ def read_store(spark: SparkSession, uri: str) -> DataFrame:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(uri)
     )
-    return bars.select(*schema.fieldNames())
+    return bars.withColumn("symbol", F.coalesce("symbol", F.lit(""))).select(*schema.fieldNames())
 
 
 def _csv_schema(schema: T.StructType) -> T.StructType:

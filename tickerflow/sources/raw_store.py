@@ -16,10 +16,11 @@ def read_raw(spark: SparkSession, uri: str) -> DataFrame:
     """Stored documents as ``(symbol, document)``; the symbol comes from the folder.
 
     The partition column is declared as a string so that numeric tickers such
-    as ``0700`` keep their leading zero.
+    as ``0700`` keep their leading zero.  Landed documents always have a symbol, so the
+    folder that Spark names for missing values holds the empty one's.
     """
     docs = spark.read.schema("value string, symbol string").text(uri)
-    return docs.select("symbol", F.col("value").alias("document"))
+    return docs.select(F.coalesce("symbol", F.lit("")).alias("symbol"), F.col("value").alias("document"))
 
 
 def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
