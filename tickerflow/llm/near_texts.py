@@ -134,7 +134,7 @@ def _signed(documents: DataFrame, words: int) -> DataFrame:
     """Set size, two prints of the whole set, 40 bits, and the files of each document."""
 
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1_000_000):
             hashes, text = sets([t or "" for t in batch["text"].to_pylist()], words)
             n = np.bincount(text, minlength=batch.num_rows)
             some = np.flatnonzero(n)
@@ -158,7 +158,7 @@ def _full_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """``id, shingles`` of the documents in ``ids``."""
 
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1_000_000):
             hashes, text = sets([t or "" for t in batch["text"].to_pylist()], words)
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=batch.num_rows))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, hashes.view(np.int64))], names=["id", "shingles"])

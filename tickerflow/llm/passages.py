@@ -162,7 +162,7 @@ def _prints(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _file(bands: int):
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1_000_000):
             found, hashes, starts = _long_sets(batch["text"].to_pylist())
             doc = batch["doc_id"].to_numpy()[[p[0] for p in found]] if found else np.empty(0, np.int64)
             values = mixed(signatures(hashes, starts, bands * VALUES) + np.arange(bands * VALUES, dtype=np.uint64))
@@ -174,7 +174,7 @@ def _file(bands: int):
 
 
 def _units(batches):
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 1_000_000):
         found, hashes, starts = _long_sets(batch["text"].to_pylist())
         table = np.array(found, np.int64).reshape(-1, 7)
         places = [pa.array(table[:, i].astype(np.int32)) for i in range(1, 6)]

@@ -12,11 +12,15 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 @functools.lru_cache
-def _powers(n: int, back: bool) -> np.ndarray:
+def _powers(back: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The multiplier's first 65,536 powers, and those of its 65,536th power: one of each makes any power.
+
+    Workers keep them between tasks, so they must not grow with the texts.
+    """
     factor = pow(MULTIPLIER, -1, 1 << 64) if back else MULTIPLIER
-    out = np.full(n, factor, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    steps = np.array([[factor], [pow(factor, 1 << 16, 1 << 64)]], np.uint64).repeat(1 << 16, 1)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -42,8 +46,9 @@ def shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     if not len(text):
         return np.empty(0, np.uint64), text
     # A run's hash: its bytes' sum, each times a power of its place, moved to place 0.
-    length = 1 << int(data.size).bit_length()
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * _powers(length, False)[: data.size])])
+    low, high = _powers(False)
+    powers = np.multiply.outer(high[: (data.size >> 16) + 1], low).ravel()[: data.size]
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * powers)])
     ends = np.flatnonzero(data == 32)
     starts = np.concatenate([[0], ends[:-1] + 1])
     last = np.repeat(np.cumsum(counts), counts)  # one past the last word of each word's text
@@ -51,7 +56,9 @@ def shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     whole = np.repeat(np.cumsum(counts) - counts, counts) == at
     first = np.flatnonzero((at + size <= last) | whole)
     end = ends[np.minimum(first + size, last[first]) - 1]
-    return mixed((sums[end] - sums[starts[first]]) * _powers(length, True)[starts[first]]), text[first]
+    start = starts[first]
+    low, high = _powers(True)
+    return mixed((sums[end] - sums[start]) * low[start & 0xFFFF] * high[start >> 16]), text[first]
 
 
 def sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
