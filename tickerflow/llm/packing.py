@@ -95,17 +95,23 @@ class _Packer:
 
 def best_cuts(total: int, doc_ends: np.ndarray, sentence_ends: np.ndarray, size: int) -> np.ndarray:
     """Where the cheapest sequences over ``total`` ids begin and end, 0 and ``total`` included."""
-    places = np.union1d(np.union1d([0, total], doc_ends), sentence_ends)
-    gaps = np.diff(places)
-    forced = [np.arange(places[i] + size, places[i + 1], size) for i in np.flatnonzero(gaps > size)]
-    at = np.union1d(places, np.concatenate(forced)) if forced else places
-    price = np.where(np.isin(at, doc_ends), 0, np.where(np.isin(at, places), SENTENCE_CUT, FORCED_CUT)) + SEQUENCE
+    price = np.full(total + 1, -1)  # of ending a sequence there; -1 where none may end
+    price[[0, total]] = price[sentence_ends] = SENTENCE_CUT
+    price[doc_ends] = 0
+    places = np.flatnonzero(price >= 0)
+    for i in np.flatnonzero(np.diff(places) > size):
+        price[places[i] + size : places[i + 1] : size] = FORCED_CUT
+    at = np.flatnonzero(price >= 0)
+    number = np.full(total + 1, -1)
+    number[at] = np.arange(at.size)
+    price = price[at] + SEQUENCE
     exact: dict[int, list[int]] = {}  # places that lie a power of two before another
     for power in range(size.bit_length()):
         if (n := 1 << power) < size:
-            i = np.searchsorted(at, at - n)
-            for j in np.flatnonzero(at[i] == at - n).tolist():
-                exact.setdefault(j, []).append(int(i[j]))
+            later = int(np.searchsorted(at, n))
+            i = number[at[later:] - n]
+            for j in np.flatnonzero(i >= 0).tolist():
+                exact.setdefault(j + later, []).append(int(i[j]))
     at_, price_ = at.tolist(), price.tolist()
     cost, before = [0] * len(at_), [0] * len(at_)
     window = deque([(0, 0)])  # cost + place, rising: the first is the best start within reach

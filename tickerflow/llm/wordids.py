@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000  # words, about 200 bytes each; workers keep them between tasks
 WORD_START = re.compile(r" (?=\S)")
 LINE_START = re.compile(r"\n(?=\S)(?<=\S\n)")
 
