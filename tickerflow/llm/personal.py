@@ -20,25 +20,46 @@ PATTERNS = {
 KINDS = [*PATTERNS, "identifier"]
 # Runs of 8 or more letters, digits, _ and - with a digit among them.
 IDENTIFIER = r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{8,}+"
-CONTEXT = r"(\S+\s+\S+)\s*$"
+CONTEXT = r"(?<!\S)(\S++\s++\S++)\s*+\z"
 SPAN = "struct<start:int,kind:int,end:int>"
+#: Matches handled at a time: appending one to an array copies the array.
+CHUNK = 500
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column, use) -> Column:
+    """``use`` applied to each run of ``CHUNK`` items, as an array."""
+    n = F.ceil(F.size(items) / CHUNK).cast("int")
+    chunk = lambda i: F.slice(items, i * CHUNK + 1, F.lit(CHUNK))
+    return F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")), lambda i: _with(chunk(i), use))
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches, each with its place in code points and the text just before it."""
+    """All matches, each with its place in code points and the two words just before it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    item = "struct<start:int,end:int,value:string,before:string>"
+    item = "struct<start:int,end:int,value:string,context:string>"
+    none = F.array().cast(f"array<{item}>")
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.char_length(pair["between"])
         end = start + F.char_length(pair["found"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"), F.right(pair["between"], F.lit(60)).alias("before"))
+        context = F.lower(F.regexp_extract(pair["between"], CONTEXT, 1))
+        one = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"), context.alias("context"))
         return F.struct(end.alias("at"), F.concat(done["items"], F.array(one)).alias("items"))
 
-    none = F.array().cast(f"array<{item}>")
+    def moved(done: Column, chunk: Column) -> Column:
+        items = F.transform(chunk["items"], lambda m: F.struct((m["start"] + done["at"]).alias("start"), (m["end"] + done["at"]).alias("end"), m["value"], m["context"]))
+        return F.struct((done["at"] + chunk["at"]).alias("at"), F.concat(done["items"], F.array(items)).alias("items"))
+
     pairs = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between"))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("items")), add, lambda x: x["items"])
+    # Places are counted from the start of each chunk, then moved by the length of those before it.
+    chunks = _with(pairs, lambda p: _chunks(p, lambda c: F.aggregate(c, F.struct(F.lit(0).alias("at"), none.alias("items")), add)))
+    placed = F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{item}>>").alias("items")), moved, lambda x: F.flatten(x["items"]))
     return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
@@ -56,7 +77,7 @@ def base_matches(text: Column) -> Column:
 
     def of_kind(number: int, kind: str) -> Column:
         valid = F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
-        return F.transform(valid, lambda m: F.struct(m["start"], F.lit(number).alias("kind"), m["end"], m["value"], m["before"]))
+        return F.transform(valid, lambda m: F.struct(m["start"], F.lit(number).alias("kind"), m["end"], m["value"], m["context"]))
 
     return F.concat(*(of_kind(number, kind) for number, kind in enumerate(PATTERNS)))
 
@@ -79,10 +100,9 @@ def personal_data(documents: DataFrame, rounds: int = 3, confidence: float = 0.6
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), base_matches(text).alias("base"), matches(text, IDENTIFIER).alias("other"))
-    inside = lambda m: F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    found = saved(found, "personal").withColumn("other", F.filter("other", lambda m: ~inside(m)))
+    found = saved(found, "personal").withColumn("other", F.when(F.size("base") > 0, _outside(F.col("other"), F.col("base"))).otherwise(F.col("other")))
 
-    context = F.lower(F.regexp_extract("m.before", CONTEXT, 1)).alias("pattern")
+    context = F.col("m.context").alias("pattern")
     seeds = found.select("row", F.explode("base").alias("m")).select(context, F.col("m.value").alias("value"), F.lit(True).alias("seed"))
     others = found.select("row", F.explode("other").alias("m")).select("row", "m.start", "m.end", context, F.col("m.value").alias("value"))
     graph = seeds.where("pattern != ''").unionByName(others.where("pattern != ''").select("pattern", "value", F.lit(False).alias("seed"))).distinct()
@@ -100,6 +120,17 @@ def personal_data(documents: DataFrame, rounds: int = 3, confidence: float = 0.6
     return found.join(added, "row", "left").select("doc_id", base.alias("base"), F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added"))
 
 
+def _outside(items: Column, spans: Column) -> Column:
+    """The items, which are in order, that overlap none of the spans; each chunk looks at the spans near it only."""
+    overlap = lambda s, start, end: (s["start"] < end) & (start < s["end"])
+
+    def of_chunk(chunk: Column) -> Column:
+        near = F.filter(spans, lambda s: overlap(s, chunk[0]["start"], F.element_at(chunk, -1)["end"]))
+        return _with(near, lambda n: F.filter(chunk, lambda m: ~F.exists(n, lambda s: overlap(s, m["start"], m["end"]))))
+
+    return F.flatten(_chunks(items, of_chunk))
+
+
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of all spans, by start and kind, comma-joined."""
     names = F.array(*map(F.lit, KINDS))
@@ -113,12 +144,25 @@ def masked(documents: DataFrame, spans: DataFrame) -> DataFrame:
     facts = spans.select("doc_id", F.explode(F.concat("base", "added")).alias("s")).groupBy("doc_id").agg(F.array_sort(F.collect_set("s")).alias(name))
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
 
-    def put(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        more = F.when(new, F.concat(F.substring("text", done["at"] + 1, s["start"] - done["at"]), names[s["kind"]])).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], more).alias("text"))
+    def put_chunk(done: Column, chunk: Column) -> Column:
+        at = done["at"]
+        end = F.greatest(at, F.array_max(F.transform(chunk, lambda s: s["end"])))
+
+        def put(block: Column):
+            def one(now: Column, s: Column) -> Column:
+                more = F.array(F.substring(block, now["at"] - at + 1, s["start"] - now["at"]), names[s["kind"]])
+                new = F.struct(s["end"].alias("at"), F.concat(now["parts"], more).alias("parts"))
+                return F.when(s["start"] >= now["at"], new).otherwise(F.struct(F.greatest(now["at"], s["end"]).alias("at"), now["parts"].alias("parts")))
+
+            return one
+
+        filled = _with(F.substring("text", at + 1, end - at), lambda block: F.aggregate(chunk, F.struct(at.alias("at"), strings.alias("parts")), put(block)))
+        return _with(filled, lambda x: F.struct(x["at"].alias("at"), F.concat(done["parts"], F.array(F.array_join(x["parts"], ""))).alias("parts")))
 
-    result = F.aggregate(name, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), put, lambda x: F.concat(x["text"], F.substring("text", x["at"] + 1, F.char_length("text"))))
+    strings = F.array().cast("array<string>")
+    begin = F.struct(F.lit(0).alias("at"), strings.alias("parts"))
+    rest = lambda x: F.substring("text", x["at"] + 1, F.char_length("text"))
+    result = F.aggregate(_chunks(F.col(name), lambda c: c), begin, put_chunk, lambda x: F.concat(F.array_join(x["parts"], ""), rest(x)))
     marked = with_facts(documents, saved(facts, "personal-spans"))
     return marked.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(result)).drop(name)
 
