@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerflow.llm.components import components
 from tickerflow.llm.near_texts import confirmed, links_between_groups
 from tickerflow.llm.shingles import mixed, sets, signatures
-from tickerflow.llm.tables import free_name, read, saved, with_facts, with_ids
+from tickerflow.llm.tables import BROADCAST_IDS, free_name, read, saved, with_facts, with_ids
 from tickerflow.llm.wordids import slices
 
 SHINGLE = 5
@@ -24,7 +24,7 @@ LEAST_WORDS = 8
 VALUES = 2
 CELL_SETS = 1000
 #: Places in code points and in words; ``rest`` counts the words left out just before, ``rest_print`` stands for them.
-UNITS = "doc_id long, start int, end int, first_word int, last_word int, rest int, rest_print long, id long, shingles array<long>"
+UNITS = "doc_id long, start int, end int, first_word int, last_word int, rest int, rest_print long, id long, n int, files array<long>"
 PARAGRAPH_END = re.compile(r"[.!?\n]+\s*")
 WORD = re.compile(r"\S+")
 #: Words up to which a sentence, and a run of short lines or sentences, stays whole.
@@ -57,15 +57,19 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     percent = round(similarity * 100, 9)
     bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity**VALUES))
-    filed = saved(texts.mapInArrow(_file(bands), "file long, doc_id long, id long, n int"), "paragraph-files")
-    shared = filed.groupBy("file").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("id").alias("first"), F.max("id").alias("last")).where("a < b")
-    filed = saved(filed.join(shared.select("file", "first", "last"), "file").drop("file"), "shared-paragraphs")
-    sets_of = saved(filed.where("first < last").select("first", "id", "n").distinct(), "filed-sets")
-
-    units = with_ids(texts, filed).mapInArrow(_units, UNITS)
-    units = saved(units.join(filed.select("doc_id", "id").distinct(), ["doc_id", "id"], "left_semi"), "paragraphs")
-    full = units.select("id", "shingles").join(sets_of.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    full = saved(full, "paragraph-sets")
+    units = saved(texts.mapInArrow(_units(bands), UNITS), "paragraphs")
+    files = units.select(F.explode("files").alias("file"), "id", "n")
+    shared = files.groupBy("file").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    sets_of = _joined(files, saved(shared.select("file", "first"), "shared-files"), "file").select("first", "id", "n")
+    sets_of = saved(sets_of.distinct(), "filed-sets")
+
+    compared = saved(sets_of.select("id").distinct(), "compared-sets")
+    equal = units.groupBy("id").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    wanted = saved(equal.select("id").union(compared).distinct(), "shared-sets")
+    units = saved(_joined(units.drop("files", "n"), wanted, "id"), "shared-paragraphs")
+    holders = saved(_joined(units.select("id", "doc_id"), compared, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id")), "set-holders")
+    full = _joined(with_ids(texts, holders).mapInArrow(_sets, "id long, shingles array<long>"), compared, "id")
+    full = saved(full.dropDuplicates(["id"]), "paragraph-sets")
     stars = sets_of.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = saved(confirmed(stars, full, percent), "links")
     groups = saved(components(links), "paragraph-groups")
@@ -73,7 +77,7 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
     if more.take(1):
         groups = saved(components(links.unionByName(more)), "paragraph-groups")
 
-    members = units.drop("shingles").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = units.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     rests = members.groupBy("component", "rest_print").agg(F.min("doc_id").alias("rest_doc_id"))
     rests = rests.join(rests.groupBy("component").agg(F.min("rest_doc_id").alias("first_doc_id")), "component")
     repeats = members.join(rests, ["component", "rest_print"]).where("doc_id > first_doc_id")
@@ -86,6 +90,11 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
     return found.where(F.col("n_words") >= least_words).drop("run")
 
 
+def _joined(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An inner join with a saved table of different keys; up to a million of them go to every task."""
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys, key)
+
+
 def _in_cells(filed: DataFrame) -> DataFrame:
     """``filed`` without files of two sets, which are compared already, and with many small files in one cell."""
     sizes = filed.groupBy("first").agg(F.count("*").alias("size")).where("size > 2")
@@ -160,26 +169,29 @@ def _prints(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(hashes), starts)).view(np.int64) if len(starts) else np.empty(0, np.int64)
 
 
-def _file(bands: int):
+def _units(bands: int):
+    """Places, print and files of each paragraph: columns as in ``UNITS``."""
+
     def run(batches):
         for batch in slices(batches, "text", 1_000_000):
             found, hashes, starts = _long_sets(batch["text"].to_pylist())
-            doc = batch["doc_id"].to_numpy()[[p[0] for p in found]] if found else np.empty(0, np.int64)
+            table = np.array(found, np.int64).reshape(-1, 7)
+            places = [pa.array(table[:, i].astype(np.int32)) for i in range(1, 6)]
             values = mixed(signatures(hashes, starts, bands * VALUES) + np.arange(bands * VALUES, dtype=np.uint64))
             files = mixed(values.reshape(-1, bands, VALUES).sum(axis=2)).view(np.int64)
-            facts = doc, _prints(hashes, starts), np.diff(np.append(starts, len(hashes))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(files.ravel()), *(pa.array(np.repeat(f, bands)) for f in facts)], names=["file", "doc_id", "id", "n"])
+            lists = pa.ListArray.from_arrays(np.arange(0, files.size + 1, bands, dtype=np.int32), files.ravel())
+            sizes = np.diff(np.append(starts, len(hashes))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *places, pa.array(table[:, 6]), pa.array(_prints(hashes, starts)), pa.array(sizes), lists], names=[c.split()[0] for c in UNITS.split(", ")])
 
     return run
 
 
-def _units(batches):
+def _sets(batches):
+    """Print and shingles of each paragraph."""
     for batch in slices(batches, "text", 1_000_000):
-        found, hashes, starts = _long_sets(batch["text"].to_pylist())
-        table = np.array(found, np.int64).reshape(-1, 7)
-        places = [pa.array(table[:, i].astype(np.int32)) for i in range(1, 6)]
+        _, hashes, starts = _long_sets(batch["text"].to_pylist())
         lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)).astype(np.int32), hashes.view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *places, pa.array(table[:, 6]), pa.array(_prints(hashes, starts)), lists], names=[c.split()[0] for c in UNITS.split(", ")])
+        yield pa.RecordBatch.from_arrays([pa.array(_prints(hashes, starts)), lists], names=["id", "shingles"])
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
