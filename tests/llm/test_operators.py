@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -303,6 +304,33 @@ def test_language_spans_and_held_out_accuracy(spark):
     assert [(s.start, s.end, s.lang) for s in rows[0].spans] == [(0, len(a), "aa"), (len(a) + 1, len(a) + 1 + len(b), "bb")]
 
 
+def test_toxic_marginals_equal_all_tag_sequences():
+    rng = np.random.default_rng(4)
+    tagger = toxicity.ToxicTagger(np.empty(0, np.int64), np.empty(0))
+    tagger.weights = np.array([0.7, -0.4, 0.3, 1.1])
+    sizes = [4, 1, 0, 6]
+    text = np.repeat(np.arange(4), sizes)
+    evidence = rng.normal(size=(len(text), 3))
+    logit, together, some = tagger.marginals(evidence, text, 4)
+    for i, n in enumerate(sizes):
+        own = np.flatnonzero(text == i)
+        tags = np.array(list(itertools.product([0, 1], repeat=n))).reshape(2**n, n)
+        same = tags[:, 1:] == tags[:, :-1]
+        chance = np.exp(tags @ (evidence[own] @ tagger.weights[:3]) + 1.1 * same.sum(axis=1))
+        chance /= chance.sum()
+        assert np.allclose(1 / (1 + np.exp(-logit[own])), chance @ tags)
+        assert np.allclose(together[own][1:], chance @ same)
+        assert np.isclose(np.exp(-some[i]), chance[0])
+
+
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, "the cat sat on the mat", "en") for i in range(3000)] + [(9000 + i, "le chat dort sous la table", "fr") for i in range(3)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=100)
+    assert model.languages == ["en", "fr"]
+    got = language.with_languages(spark.createDataFrame([(1, "la table"), (2, "the mat")], "doc_id long, text string"), model).collect()
+    assert [r.lang_pred for r in got] == ["fr", "en"]
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = random.Random(8)
     line = lambda bad: " ".join(words(rng, 25) + ["grumbol"] * bad + words(rng, 25))

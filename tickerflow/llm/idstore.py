@@ -111,7 +111,7 @@ def write_tokens(documents: DataFrame, vocabulary: str, end_id: int = 1) -> Toke
     def run(batches):
         keys, counts = [], []
         for batch in slices(batches, "text"):
-            ids = encoder(vocabulary).encode([t or "" for t in batch["text"].to_pylist()])
+            ids = encoder(vocabulary).encode(batch["text"])
             keys.append(batch["doc_id"].fill_null(NO_KEY).to_numpy(zero_copy_only=False))
             counts.append(np.array([len(x) // width + 1 for x in ids]))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["value"])

@@ -80,11 +80,15 @@ def top_of(values: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(examples: DataFrame, most: int = 30_000) -> LanguageModel:
-    """Learns from ``doc_id, text, lang``: about ``most`` rows, chosen by a hash of ``doc_id``."""
+    """Learns from ``doc_id, text, lang``: about ``most`` rows, chosen by a hash of ``doc_id``.
+
+    Each language may give an equal part of them, and gives all it has if that is less.
+    """
     examples = examples.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
-    share = most / max(examples.count(), 1)
-    if share < 1:
-        examples = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {row.lang: row["count"] for row in examples.groupBy("lang").count().collect()}
+    if sizes:
+        shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, most / len(sizes) / n)])
+        examples = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
 
     def count(batches):
         for batch in slices(batches, "text"):

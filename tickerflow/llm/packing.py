@@ -42,8 +42,7 @@ def packed(documents: DataFrame, vocabulary: str, size: int = 2048, end_id: int
         pack = _Packer(vocabulary, size, (TaskContext.get().partitionId() if TaskContext.get() else 0) << 40)
         tail = np.array([end_id], pack.encoder.dtype)
         for batch in slices(batches, "text"):
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), pack.encoder.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), pack.encoder.encode(batch["text"])):
                 pack.add(doc_id, np.concatenate([np.frombuffer(ids, pack.encoder.dtype), tail]))
                 if pack.waiting >= TOKENS_AT_ONCE:
                     yield pack.flush(False)

@@ -50,9 +50,10 @@ class ToxicTagger:
             found.append(np.where(self.keys[i] == keys, self.odds[i], 0.0) if len(self.keys) else np.zeros(len(keys)))
         return np.stack([*found, np.ones(len(words.starts))], axis=1)
 
-    def marginals(self, evidence: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-        """By forward and backward passes: log odds that each word is toxic, and the
-        chance that it shares its state with the word before (0 for a first word)."""
+    def marginals(self, evidence: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By forward and backward passes: log odds that each word is toxic, the chance
+        that it shares its state with the word before (0 for a first word), and for each
+        text minus the log of the chance that no word of it is toxic."""
         ratio = np.exp(np.clip(evidence @ self.weights[:3], -30, 30))
         same = np.exp(self.weights[3])
         steps = Steps(text, texts)
@@ -70,27 +71,34 @@ class ToxicTagger:
         past, here = ahead[later - 1], ratio[later] * behind[later]
         together = np.zeros(len(ratio))
         together[later] = same * (1 + past * here) / (same * (1 + past * here) + past + here)
-        return np.log(ahead) + np.log(behind), together
+        last = np.flatnonzero(np.diff(text, append=texts))
+        some = np.bincount(text[later], np.log1p(past / same), texts) + np.bincount(text[last], np.log1p(ahead[last]), texts)
+        return np.log(ahead) + np.log(behind), together, some
 
-    def fit(self, texts: list[str], toxic: np.ndarray, rounds: int = 60) -> None:
-        """Learns from words labelled by their document and evidence, then calibrates scores."""
+    def fit(self, texts: list[str], toxic: np.ndarray, usual: float = 0.5, rounds: int = 60) -> None:
+        """Learns from documents' labels alone, then calibrates scores.
+
+        A clean document has no toxic word, a toxic one has at least one, whichever it
+        is; the weights make this as likely as they can.  Scores are calibrated for
+        texts of which the share ``usual`` is toxic, whatever it is here.
+        """
         words = words_of(texts)
         if not len(words.starts) or toxic.all() or not toxic.any():
             return
         evidence = self.evidence(words)
-        labels = toxic[words.text] & (evidence[:, :2].max(axis=1) > 3)
         later = np.diff(words.text, prepend=-1) == 0
-        kept = later & (labels == np.roll(labels, 1))
         moment, speed = np.zeros(4), np.zeros(4)
         for step in range(1, rounds + 1):
-            logit, together = self.marginals(evidence, words.text, len(texts))
-            wrong = labels - 1 / (1 + np.exp(-logit))
-            slope = np.append(wrong @ evidence, (kept - together).sum()) / max(labels.sum(), 1) - 0.01 * self.weights
+            logit, together, some = self.marginals(evidence, words.text, len(texts))
+            # How much each document gains from a word more likely to be toxic.
+            gain = np.where(toxic, 1 / np.expm1(np.clip(some, 1e-9, 500)), -1.0)[words.text]
+            slope = np.append((gain / (1 + np.exp(-logit))) @ evidence, (gain * (together - 1))[later].sum()) / len(texts) - 0.001 * self.weights
             moment, speed = 0.8 * moment + 0.2 * slope, 0.95 * speed + 0.05 * slope**2
             self.weights += 0.3 * (moment / (1 - 0.8**step)) / (np.sqrt(speed / (1 - 0.95**step)) + 1e-6)
         top = self.highest(self.marginals(evidence, words.text, len(texts))[0], words.text, len(texts))
+        weight = np.where(toxic, usual / toxic.mean(), (1 - usual) / (1 - toxic.mean()))
         for _ in range(300):
-            gap = toxic - 1 / (1 + np.exp(-(self.slope * (top - self.middle))))
+            gap = weight * (toxic - 1 / (1 + np.exp(-(self.slope * (top - self.middle)))))
             self.slope = max(0.05, self.slope + 0.01 * (gap * (top - self.middle)).mean())
             self.middle -= 0.3 * gap.mean()
 
@@ -102,17 +110,17 @@ class ToxicTagger:
 
     def score(self, texts: list[str]):
         words = words_of(texts)
-        logit, _ = self.marginals(self.evidence(words), words.text, len(texts))
+        logit, *_ = self.marginals(self.evidence(words), words.text, len(texts))
         return words, logit, 1 / (1 + np.exp(-self.slope * (self.highest(logit, words.text, len(texts)) - self.middle)))
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = 24_000, fitted: int = 1_500) -> ToxicTagger:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = 24_000, fitted: int = 1_500, longest: int = 50_000) -> ToxicTagger:
     """Learns from ``doc_id, text`` and ``doc_id, toxic``.
 
     Evidence comes from about ``most`` labelled rows, weights from ``fitted`` of
-    them, half toxic; a hash of ``doc_id`` chooses them.  Only the chosen labels,
-    whose number these two bound, are sent to the tasks that read texts.  Rows
-    without text or label don't count.
+    them, half toxic, with at most ``longest`` characters; a hash of ``doc_id`` chooses
+    them.  So the driver holds a bounded amount of text, and only the chosen labels
+    are sent to the tasks that read texts.  Rows without text or label don't count.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     n = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
@@ -138,8 +146,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = 24_000,
     known = counts.withColumn("odds", odds - 1.5 * doubt).where("bad >= 4 AND odds > 1.5").select("key", "odds").toPandas()
     tagger = ToxicTagger(known["key"].to_numpy(np.int64), known["odds"].to_numpy(float))
     even = F.when(F.col("toxic"), min(1, fitted / 2 / max(n.get(True, 0), 1))).otherwise(min(1, fitted / 2 / max(n.get(False, 0), 1)))
-    sample = texts.join(F.broadcast(labels.where(order < even)), "doc_id").select("text", "toxic").toPandas()
-    tagger.fit(sample["text"].tolist(), sample["toxic"].to_numpy(bool))
+    sample = texts.where(F.char_length("text") <= longest).join(F.broadcast(labels.where(order < even)), "doc_id").select("text", "toxic").toPandas()
+    tagger.fit(sample["text"].tolist(), sample["toxic"].to_numpy(bool), n.get(True, 0) / max(sum(n.values()), 1))
     return tagger
 
 

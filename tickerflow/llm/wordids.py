@@ -6,7 +6,6 @@ import functools
 import gc
 import itertools
 import os
-import re
 import string
 from collections.abc import Iterator
 
@@ -14,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 500_000  # words, about 200 bytes each; workers keep them between tasks
-WORD_START = re.compile(r" (?=\S)")
-LINE_START = re.compile(r"\n(?=\S)(?<=\S\n)")
+REMEMBERED = 800_000  # words, about 200 bytes each; workers keep them between tasks
+PUNCTUATION = string.punctuation
+#: By byte: printed ASCII characters, and what surely begins a visible character. 0xC2 and 0xE1 to 0xE3 begin all wide spaces.
+PRINTED = np.isin(np.arange(256), np.arange(33, 127))
+VISIBLE = PRINTED | (np.arange(256) > 0xC2) & ~np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
 
 
 class WordEncoder:
@@ -24,10 +25,10 @@ class WordEncoder:
 
     None of the supported vocabularies has a token that runs on past a word into
     the white space behind it, so a text's ids are those of its parts, cut in front
-    of each space that a visible character follows, and around each line end
-    between two visible characters.  Texts that spell out a special
-    token are encoded whole.  Ids come as little-endian unsigned integers of
-    ``width`` bytes, 2 where the vocabulary allows it.
+    of a space that a visible character follows, and around a line end between two
+    visible characters.  Texts that spell out a special token are encoded whole.
+    Arrow finds the different parts of many texts and puts their ids in place.
+    Ids come as little-endian unsigned integers, of 2 bytes where the vocabulary allows it.
     """
 
     def __init__(self, path: str):
@@ -40,74 +41,95 @@ class WordEncoder:
         normal = self.tokenizer.normalizer
         self.tokenizer.model._resize_cache(0)  # words are remembered here
         self.lower = normal is not None and normal.normalize_str("A") == "a"
-        self.spaced = self._library(" a").tolist() != self._library("a").tolist()  # else white space is dropped
-        self.line_end = self._library("a\nb").tobytes()[self.dtype.itemsize : -self.dtype.itemsize]
-        self.after_space: dict[str, bytes] = {}
-        self.inside = {} if self.spaced else self.after_space  # parts with no space before them
+        self.spaced = self._library(" a") != self._library("a")  # else white space is dropped
+        self.known: dict[str, bytes] = {}
 
-    def _library(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+    def _library(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
 
-    def _raw(self, ids: np.ndarray, ends: np.ndarray, skipped: int = 0) -> list[bytes]:
-        """Each part's ids as bytes, given where it ends and how many ids to skip behind it."""
-        raw, ends = ids.tobytes(), (ends * self.dtype.itemsize).tolist()
-        return [raw[a:b] for a, b in zip([0, *(e + skipped * self.dtype.itemsize for e in ends)], ends)]
-
-    def _ask(self, known: dict[str, bytes], texts: set[str]) -> None:
+    def _ask(self, parts: set[str]) -> None:
         """Adds what isn't known yet.
 
         A word of ASCII letters is one piece to the library, so its merges are asked
         for directly; all else goes through the library's text rules, many parts at
         once with a special token between them.
         """
-        space = known is not self.inside
-        new = texts - known.keys()
-        words = [t for t in new if t.isascii() and t.isalpha()]
-        found = [[t.id for t in self.tokenizer.model.tokenize("\u0120" + w if space else w)] for w in words]
+        new = parts - self.known.keys()
+        words = [t for t in new if t.isascii() and t.removeprefix(" ").isalpha()]
+        found = [[t.id for t in self.tokenizer.model.tokenize(w.replace(" ", "\u0120"))] for w in words]
         ids = np.fromiter(itertools.chain.from_iterable(found), self.dtype)
-        known.update(zip(words, self._raw(ids, np.cumsum([len(f) for f in found], dtype=np.int64))))
+        self._add(words, ids, np.cumsum([len(f) for f in found], dtype=np.int64))
 
-        rest = list(new.difference(words))
+        whole = {t for t in new if any(s in t for s in self.special)}
+        self.known.update((t, self._library(t)) for t in whole)
+        rest = list(new - whole.union(words))
         between, number = self.special[-1], self.tokenizer.token_to_id(self.special[-1])
         for i in range(0, len(rest), 2000):
             some = rest[i : i + 2000]
-            ids = self._library(between.join([" " + t for t in some] if space else some))
-            known.update(zip(some, self._raw(ids, np.append(np.flatnonzero(ids == number), ids.size), 1)))
+            ids = np.frombuffer(self._library(between.join(some)), self.dtype)
+            self._add(some, ids, np.append(np.flatnonzero(ids == number), ids.size), 1)
+
+    def _add(self, parts: list[str], ids: np.ndarray, ends: np.ndarray, skipped: int = 0) -> None:
+        """Knows each part's ids, given where they end and how many ids to skip behind them."""
+        raw, ends = ids.tobytes(), (ends * self.dtype.itemsize).tolist()
+        self.known.update(zip(parts, [raw[a:b] for a, b in zip([0, *(e + skipped * self.dtype.itemsize for e in ends)], ends)]))
 
-    def _learn(self, known: dict[str, bytes], parts: set[str]) -> None:
+    def _learn(self, parts: list[str]) -> None:
         """Knows ``parts`` afterwards; a word with marks behind it costs no new call if the word is known."""
         asked, split = set(), []
-        for part in parts - known.keys():
-            word = part.rstrip(string.punctuation)
-            if word.isalpha() and "\u0130" not in word:  # its lower case ends in a mark
-                plain = word.lower() if self.lower and word.isascii() else word
+        for part in set(parts) - self.known.keys():
+            word = part.rstrip(PUNCTUATION)
+            if word.removeprefix(" ").isalpha() and "\u0130" not in word:  # its lower case ends in a mark
+                plain = word if self.spaced else word.removeprefix(" ")
+                plain = plain.lower() if self.lower and word.isascii() else plain
                 asked.add(plain)
                 if plain != part:
                     split.append((part, plain, part[len(word) :]))
             else:
                 asked.add(part)
-        self._ask(known, asked)
-        self._ask(self.inside, {marks for _, _, marks in split})
-        known.update([(part, known[word] + self.inside[marks]) for part, word, marks in split])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if max(len(self.after_space), len(self.inside)) > REMEMBERED:
-            self.after_space.clear()
-            self.inside.clear()
+        asked.update(marks for _, _, marks in split if marks)
+        self._ask(asked)
+        self.known.update([(part, self.known[word] + (self.known[marks] if marks else b"")) for part, word, marks in split])
+
+    def _cuts(self, texts: pa.Array, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the parts of all texts start in ``data``, given where the texts do."""
+        cut = np.zeros(data.size + 1, bool)
+        visible = VISIBLE[data[1:]]
+        ends = at[1:][np.diff(at) > 0] - 1
+        visible[ends[:-1]] = False  # what follows is another text
+        cut[:-2] = (data[:-1] == 32) & visible
+        lines = np.flatnonzero((data[1:-1] == 10) & PRINTED[data[:-2]] & visible[1:]) + 1
+        lines = lines[~np.isin(lines, at)]
+        cut[lines] = cut[lines + 1] = True
+        special = functools.reduce(pc.or_, [pc.match_substring(texts, s) for s in self.special])
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            cut[at[i] : at[i + 1]] = False
+        cut[at] = True
+        return np.flatnonzero(cut)
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        texts = pc.fill_null((texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string()), "")
+        at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        if at[0] == at[-1]:
+            return [b""] * len(texts)
+        data, at = np.frombuffer(texts.buffers()[2], np.uint8)[at[0] : at[-1]], at - at[0]
         collecting = gc.isenabled()
-        gc.disable()  # millions of short-lived lists and no cycles: its passes would take a third of the time
+        gc.disable()  # many short-lived lists and no cycles
         try:
-            whole = {i: self._library(t).tobytes() for i, t in enumerate(texts) if any(s in t for s in self.special)}
-            lines = [[WORD_START.split(line) for line in LINE_START.split(t)] if i not in whole else [] for i, t in enumerate(texts)]
-            firsts = [[words.pop(0) for words in text] for text in lines]
-            self._learn(self.inside, set().union(*firsts))
-            self._learn(self.after_space, set().union(*itertools.chain.from_iterable(lines)))
-            first, other = self.inside.__getitem__, self.after_space.__getitem__
-            found = [self.line_end.join([first(a) + b"".join(map(other, words)) for a, words in zip(*text)]) for text in zip(firsts, lines)]
+            cuts = self._cuts(texts, data, at)
+            parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+            different = parts.dictionary.to_pylist()
+            self._learn(different)
+            ids = pa.array([self.known[p] for p in different], pa.large_binary()).take(parts.indices)
         finally:
             if collecting:
                 gc.enable()
-        return [whole.get(i, ids) for i, ids in enumerate(found)]
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(cuts, at)].tolist()
+        raw = memoryview(ids.buffers()[2] or b"")
+        return [bytes(raw[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 @functools.lru_cache
