@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tickerflow.jobs.history_sql import PRICE_HISTORY_SQL
 from tickerflow.jobs.reports_sql import DOCUMENT_BARS_SQL
 
 DUPLICATE_BARS_SQL = """
@@ -39,3 +40,13 @@ WITH flagged AS (
 )
 SELECT symbol, "timestamp", "close", high, low, "open", volume, "date", array_to_string(r, ',') AS rules
 FROM flagged WHERE len(r) > 0"""
+
+_BAR = 'symbol, "timestamp", "close", high, low, "open", volume, "date"'
+
+STORE_DIFFERENCES_SQL = f"""
+WITH h AS ({PRICE_HISTORY_SQL}),
+both_stores AS (SELECT {_BAR}, 1 AS w, 0 AS p FROM warehouse_rows UNION ALL SELECT {_BAR}, 0, 1 FROM h),
+counted AS (SELECT {_BAR}, sum(w) AS w, sum(p) AS p FROM both_stores GROUP BY {_BAR})
+SELECT symbol, CAST(date_trunc('month', "date") AS DATE) AS "month",
+       CAST(sum(w) AS BIGINT) AS warehouse_rows, CAST(sum(p) AS BIGINT) AS history_rows
+FROM counted GROUP BY 1, 2 HAVING bool_or(w <> p)"""
