@@ -134,6 +134,25 @@ def test_refresh_replaces_only_the_given_symbols(spark):
     assert warehouse.read_table(spark, name).where("symbol = 'C}'").count() == 1
 
 
+def test_many_symbols_share_few_folders(spark):
+    root, name = _fresh(), f"t_{uuid.uuid4().hex[:8]}.stock_market"
+    warehouse.ensure_symbol_table(spark, name, root, folders=3)
+    old = spark.range(40).selectExpr("concat('S', id) symbol", "id timestamp", "1D close", "1D high", "1D low", "1D open", "1L volume", "DATE'2024-01-02' date")
+    warehouse.replace_symbols(spark, name, old)
+    assert len(list(Path(root).glob("folder=*"))) == 3
+    new = old.where("symbol = 'S7'").selectExpr("symbol", "700L timestamp", "close", "high", "low", "open", "volume", "date")
+    warehouse.replace_symbols(spark, name, new, spark.createDataFrame([("S7",), ("absent",), ("S8",)], "symbol string"))
+    expected = sorted([i for i in range(40) if i not in (7, 8)] + [700])
+    assert sorted(r.timestamp for r in warehouse.read_table(spark, name).collect()) == expected
+    one = spark.createDataFrame([("S9",)], "symbol string")
+    before = set(Path(root).glob("folder=*/*.parquet"))
+    warehouse.replace_symbols(spark, name, old.where("symbol = 'S9'"), one)
+    after = set(Path(root).glob("folder=*/*.parquet"))
+    assert len({f.parent for f in before - after}) == 1, "only the folder of S9 is written"
+    warehouse.replace_symbols(spark, name, old.limit(0), old.select("symbol"))
+    assert warehouse.read_table(spark, name).count() == 0
+
+
 def test_fetch_keeps_status_body_and_error(spark):
     # A fake provider, made up for the test: one symbol answers, one is missing, one fails in transport.
     def transport(url, headers, timeout):

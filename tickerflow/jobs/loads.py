@@ -33,9 +33,9 @@ def _attach_warehouse(spark: SparkSession, tables: str) -> str:
 
 
 def _warehouse_by_symbol(spark: SparkSession, tables: str) -> str:
-    """A catalog table with one folder per symbol, holding the current warehouse rows."""
+    """A catalog table that is refreshed by symbol, holding the current warehouse rows."""
     name = f"tickerflow.{new_name('stock_market')}"
-    warehouse.ensure_symbol_table(spark, name, new_run_dir(spark, "by-symbol"))
+    warehouse.ensure_symbol_table(spark, name, new_run_dir(spark, "by-symbol"), warehouse.SHARED_FOLDERS)
     warehouse.replace_symbols(spark, name, table(spark, tables, "warehouse_rows"))
     return name
 

@@ -9,7 +9,8 @@ a load may read the current version while writing the next.  Old version folders
 are left for the operator's retention policy.
 
 A table that refreshes change has one folder per symbol (or calendar month), and a
-refresh writes only the folders of the symbols (or months) it brings.  Writers of one table must not run at
+refresh writes only the folders of the symbols (or months) it brings.  Where symbols are
+many, they share a fixed number of folders instead.  Writers of one table must not run at
 the same time.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import itertools
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,12 @@ BAR_TABLE_DDL = "timestamp bigint, close double, high double, low double, open d
 # Symbols are broadcast for joins when at most this many.
 BROADCAST_SYMBOLS = 1_000_000
 
+# Folders that many symbols share: opening and replacing one costs more than the few hundred bars of a symbol.
+SHARED_FOLDERS = 64
+
+# The table property that tells how many folders there are.
+_FOLDERS = "tickerflow.folders"
+
 # Folders of emptied symbols dropped by one statement.
 DROPPED_AT_ONCE = 500
 
@@ -76,20 +84,28 @@ def replace_all(spark: SparkSession, table: str, rows: DataFrame, versions: str)
     return path
 
 
-def ensure_symbol_table(spark: SparkSession, table: str, location: str) -> None:
+def ensure_symbol_table(spark: SparkSession, table: str, location: str, folders: int | None = None) -> None:
     """Creates the database and a bar table with one folder per symbol when absent.
 
     The folder column repeats the symbol behind an underscore, so that an empty
     symbol has a folder too; ``symbol`` itself stays a column of the files.
+    With ``folders``, for thousands of symbols, they are dealt over that many folders by hash.
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({WAREHOUSE_DDL}, folder string) USING parquet "
-        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (folder) LOCATION '{location}'"
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (folder) LOCATION '{location}' "
+        f"TBLPROPERTIES ('{_FOLDERS}' = '{folders or 0}')"
     )
 
 
+def _shared_folders(spark: SparkSession, table: str) -> int:
+    """Among how many folders the symbols of ``table`` are dealt; 0 if each has its own."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == _FOLDERS).first()
+    return int(found.value) if found else 0
+
+
 def ensure_month_table(spark: SparkSession, table: str, location: str, columns: str) -> None:
     """Creates the database and a table with one folder per calendar ``month`` when absent."""
     if "." in table:
@@ -101,21 +117,48 @@ def ensure_month_table(spark: SparkSession, table: str, location: str, columns:
 
 
 def replace_symbols(spark: SparkSession, table: str, rows: DataFrame, symbols: DataFrame | None = None) -> None:
-    """Replaces whole symbols of a per-symbol table, leaving every other symbol's files untouched.
+    """Replaces whole symbols of a per-symbol table, leaving every other symbol's rows as they are.
 
-    ``symbols`` lists the refreshed symbols; one without ``rows`` ends with none,
-    its folder dropped from the table.  A hot symbol is written by several tasks.
+    ``symbols`` lists the refreshed symbols; one without ``rows`` ends with none.
+    Files of folders without a refreshed symbol stay untouched, and a folder without
+    any row left is dropped from the table.  A hot symbol is written by several tasks.
     Each folder is replaced as a whole, one after another; a run that fails in
     between can be repeated.
     """
-    foldered = rows.select(*WAREHOUSE_COLUMNS, F.concat(F.lit("_"), "symbol").alias("folder"))
-    foldered.hint("rebalance", "folder").write.insertInto(table, overwrite=True)
+    shared = _shared_folders(spark, table)
+    if shared:
+        _replace_in_shared_folders(spark, table, rows, symbols, shared)
+        return
+    _write_folders(table, rows.select(*WAREHOUSE_COLUMNS, F.concat(F.lit("_"), "symbol").alias("folder")))
     if symbols is None:
         return
     emptied = symbols.select("symbol").distinct().join(rows.select("symbol").distinct(), "symbol", "left_anti")
-    for some in itertools.batched(emptied.toLocalIterator(), DROPPED_AT_ONCE):
-        folders = ", ".join(f"PARTITION (folder = {_literal('_' + row.symbol)})" for row in some)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {folders}")
+    _drop_folders(spark, table, ("_" + row.symbol for row in emptied.toLocalIterator()))
+
+
+def _replace_in_shared_folders(spark: SparkSession, table: str, rows: DataFrame, symbols: DataFrame | None, shared: int) -> None:
+    """Writes the touched folders anew: the given ``rows``, and the standing ones of symbols that aren't replaced."""
+    folder = F.pmod(F.xxhash64("symbol"), F.lit(shared)).cast("string").alias("folder")
+    replaced = rows.select("symbol") if symbols is None else symbols.select("symbol").unionByName(rows.select("symbol"))
+    replaced = replaced.distinct()
+    touched = {row.folder for row in replaced.select(folder).distinct().collect()}
+    standing = spark.table(table).where(F.col("folder").isin(*touched)).join(replaced, "symbol", "left_anti")
+    new = rows.select(*WAREHOUSE_COLUMNS, folder).unionByName(standing)
+    filled = {row.folder for row in new.select("folder").distinct().collect()}
+    _write_folders(table, new)
+    _drop_folders(spark, table, sorted(touched - filled))
+    # ``rows`` of a stream batch belong to a session of their own; this one still knows the old files.
+    spark.catalog.refreshTable(table)
+
+
+def _write_folders(table: str, foldered: DataFrame) -> None:
+    foldered.hint("rebalance", "folder").write.insertInto(table, overwrite=True)
+
+
+def _drop_folders(spark: SparkSession, table: str, folders: Iterable[str]) -> None:
+    for some in itertools.batched(folders, DROPPED_AT_ONCE):
+        parts = ", ".join(f"PARTITION (folder = {_literal(folder)})" for folder in some)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
 
 
 def _literal(text: str) -> str:
