@@ -117,6 +117,11 @@ def test_correlations_in_blocks_equal_numpy(spark, monkeypatch):
     assert got == {s: sorted(found)[:5] for s, found in wanted.items()} and "flat" not in got
 
 
+def test_correlated_symbols_can_be_counted(spark):
+    series = {"A": [0.1, 0.2, 0.4] * 20, "B": [0.3, 0.1, 0.2] * 20}
+    assert similarity.correlated_symbols(_priced(spark, series)).count() == 2
+
+
 def test_similar_runs_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     closes = {s: np.round(np.cumsum(rng.normal(size=60)) + 50, 2).tolist() for s in "ABC"} | {"flat": [5.0] * 60, "new": [1.0, 2.0]}

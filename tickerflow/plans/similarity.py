@@ -31,7 +31,8 @@ def correlated_symbols(priced: DataFrame, partners: int = 10, least_days: int =
     symbols = symbols.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
     # Each pair of blocks is compared once, for both sides.
     left = symbols.withColumnRenamed("block", "a").withColumn("b", F.explode(F.sequence("a", F.lit(blocks - 1))))
-    right = symbols.withColumnRenamed("block", "b").withColumn("a", F.explode(F.sequence(F.lit(0), "b")))
+    # Names of its own keep Spark from taking the right side's columns for unused ones.
+    right = symbols.selectExpr("symbol other_symbol", "days other_days", "returns other_returns", "block b").withColumn("a", F.explode(F.sequence(F.lit(0), "b")))
     found = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInArrow(_best_partners(partners, least_days), PARTNERS)
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "other_symbol"))
     return found.withColumn("rank", rank).where(F.col("rank") <= partners).select("symbol", "rank", "other_symbol", "correlation", "days")
@@ -69,6 +70,7 @@ def _best_partners(partners: int, least: int):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
         if left.num_rows and right.num_rows:
+            right = right.rename_columns([name.removeprefix("other_") for name in right.column_names])
             days = np.unique(np.concatenate([t["days"].combine_chunks().flatten().to_numpy() for t in (left, right)]))
             (a, x, known_x), (b, y, known_y) = _matrix(left, days), _matrix(right, days)
             r, n = correlations(x, known_x, y, known_y, least)
