@@ -192,6 +192,16 @@ def test_word_encoder_equals_the_library(name):
     assert ids == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_word_encoder_holds_on_to_few_words(monkeypatch):
+    monkeypatch.setattr(wordids, "REMEMBERED", 50)
+    monkeypatch.setattr(wordids, "KEPT", 10, raising=False)
+    own = wordids.WordEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    text = " ".join("".join(random.Random(i).choices("abcdefgh", k=8)) + "," for i in range(500))
+    ids = own.encode([text])
+    assert len(own.known) <= 50
+    assert own.encode([text]) == ids == [own._library(text)]
+
+
 def test_pieces_equal_the_library(spark, documents):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     assert not pieces.library_differences(documents, path).count()

@@ -14,7 +14,8 @@ from tickerflow.llm.tables import read, saved
 from tickerflow.llm.wordids import encoder, slices
 from tickerflow.storage import new_run_dir
 
-SHARD_BYTES = 64_000_000
+#: Text of a shard. Tasks sort this much and hand most of it to Python at once.
+SHARD_BYTES = 32_000_000
 KEYS_PER_BUCKET = 50_000
 NO_KEY = -(1 << 63)  # stands for a null key
 RECORDS = "doc_id long, shard int, position long, first long, n_tokens long, ids_crc32 long"

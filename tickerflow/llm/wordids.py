@@ -13,10 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 800_000  # words, about 200 bytes each; workers keep them between tasks
+#: Words, about 200 bytes each. Workers hold on to them between tasks, while others need the memory.
+REMEMBERED = 300_000
+#: How many stay when there are more: those met first, as most common words are.
+KEPT = 100_000
 PUNCTUATION = string.punctuation
 #: By byte: printed ASCII characters, and what surely begins a visible character. 0xC2 and 0xE1 to 0xE3 begin all wide spaces.
 PRINTED = np.isin(np.arange(256), np.arange(33, 127))
+LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+MARKS = np.isin(np.arange(256), list(PUNCTUATION.encode()))
 VISIBLE = PRINTED | (np.arange(256) > 0xC2) & ~np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
 
 
@@ -25,8 +30,9 @@ class WordEncoder:
 
     None of the supported vocabularies has a token that runs on past a word into
     the white space behind it, so a text's ids are those of its parts, cut in front
-    of a space that a visible character follows, and around a line end between two
-    visible characters.  Texts that spell out a special token are encoded whole.
+    of a space that a visible character follows, around a line end between two
+    visible characters, and between a word of ASCII letters and the marks behind it.
+    Texts that spell out a special token, which is never made of letters alone, are encoded whole.
     Arrow finds the different parts of many texts and puts their ids in place.
     Ids come as little-endian unsigned integers, of 2 bytes where the vocabulary allows it.
     """
@@ -56,13 +62,16 @@ class WordEncoder:
         """
         new = parts - self.known.keys()
         words = [t for t in new if t.isascii() and t.removeprefix(" ").isalpha()]
-        found = [[t.id for t in self.tokenizer.model.tokenize(w.replace(" ", "\u0120"))] for w in words]
+        spelled = "\n".join(words).replace(" ", "\u0120" if self.spaced else "")
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(w)] for w in (spelled.lower() if self.lower else spelled).split("\n")] if words else []
         ids = np.fromiter(itertools.chain.from_iterable(found), self.dtype)
         self._add(words, ids, np.cumsum([len(f) for f in found], dtype=np.int64))
 
-        whole = {t for t in new if any(s in t for s in self.special)}
+        rest = new.difference(words)
+        whole = {t for t in rest if any(s in t for s in self.special)}
         self.known.update((t, self._library(t)) for t in whole)
-        rest = list(new - whole.union(words))
+        rest = list(rest - whole)
         between, number = self.special[-1], self.tokenizer.token_to_id(self.special[-1])
         for i in range(0, len(rest), 2000):
             some = rest[i : i + 2000]
@@ -76,12 +85,12 @@ class WordEncoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Knows ``parts`` afterwards; a word with marks behind it costs no new call if the word is known."""
-        asked, split = set(), []
-        for part in set(parts) - self.known.keys():
+        new = set(parts) - self.known.keys()
+        asked, split = {part for part in new if part.isascii()}, []
+        for part in new - asked:
             word = part.rstrip(PUNCTUATION)
             if word.removeprefix(" ").isalpha() and "\u0130" not in word:  # its lower case ends in a mark
                 plain = word if self.spaced else word.removeprefix(" ")
-                plain = plain.lower() if self.lower and word.isascii() else plain
                 asked.add(plain)
                 if plain != part:
                     split.append((part, plain, part[len(word) :]))
@@ -101,6 +110,8 @@ class WordEncoder:
         lines = np.flatnonzero((data[1:-1] == 10) & PRINTED[data[:-2]] & visible[1:]) + 1
         lines = lines[~np.isin(lines, at)]
         cut[lines] = cut[lines + 1] = True
+        cut[at] = True
+        cut[_word_ends(data, np.flatnonzero(cut))] = True
         special = functools.reduce(pc.or_, [pc.match_substring(texts, s) for s in self.special])
         for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
             cut[at[i] : at[i + 1]] = False
@@ -109,8 +120,6 @@ class WordEncoder:
 
     def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         texts = pc.fill_null((texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string()), "")
         at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
         if at[0] == at[-1]:
@@ -124,6 +133,8 @@ class WordEncoder:
             different = parts.dictionary.to_pylist()
             self._learn(different)
             ids = pa.array([self.known[p] for p in different], pa.large_binary()).take(parts.indices)
+            if len(self.known) > REMEMBERED:
+                self.known = dict(itertools.islice(self.known.items(), KEPT))
         finally:
             if collecting:
                 gc.enable()
@@ -132,6 +143,22 @@ class WordEncoder:
         return [bytes(raw[a:b]) for a, b in zip(ends, ends[1:])]
 
 
+def _word_ends(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Where the marks start in those parts that are ASCII letters, maybe behind a space, and then marks.
+
+    Parts of more than 255 bytes stay whole, so that single bytes can hold the counts.
+    """
+    starts, ends = cuts[:-1], cuts[1:]
+    first = starts + (data[starts] == 32)
+    sizes = ends - first
+    letters, marks = LETTERS[data], MARKS[data]
+    turns = np.append(letters[:-1] & marks[1:], False)
+    n_letters, n_marks, n_turns = (np.add.reduceat(x.view(np.uint8), starts, dtype=np.uint8) for x in (letters, marks, turns))
+    one_turn = (n_turns == 1) & marks[ends - 1] & (sizes < 256)
+    one_turn &= letters[np.minimum(first, data.size - 1)] & (n_letters.astype(np.int64) + n_marks == sizes)
+    return (first + n_letters)[one_turn]
+
+
 @functools.lru_cache
 def encoder(path: str) -> WordEncoder:
     """This process's encoder for a vocabulary file; workers keep it between tasks."""
