@@ -7,7 +7,6 @@ import re
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -197,20 +196,23 @@ def _sets(batches):
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """``documents`` with the stretches of text listed in ``spans`` (``doc_id, start, end``) cut out."""
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, places in zip(texts, spans):
-            kept, at = [], 0
-            for place in places:
-                kept.append(text[at : place["start"]])
-                at = max(at, place["end"])
-            out.append("".join([*kept, text[at:]]))
-        return pd.Series(out, dtype=object)
-
-    name = free_name(documents, "cut_spans")
+    name, columns = free_name(documents, "cut_spans"), documents.columns
     facts = saved(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(name)), "spans")
-    touched = with_ids(documents, facts).join(facts, "doc_id").withColumn("text", cut("text", name)).select(documents.columns)
+
+    def cut(batches):
+        # A whole batch of texts, old and new, would take several times its size.
+        for batch in slices(batches, "text"):
+            out = []
+            for text, places in zip(batch["text"].to_pylist(), batch[name].to_pylist()):
+                kept, at = [], 0
+                for place in places if text else []:
+                    kept.append(text[at : place["start"]])
+                    at = max(at, place["end"])
+                out.append(text and "".join([*kept, text[at:]]))
+            arrays = [pa.array(out, pa.string()) if c == "text" else batch[c] for c in columns]
+            yield pa.RecordBatch.from_arrays(arrays, names=columns)
+
+    touched = with_ids(documents, facts).join(facts, "doc_id").select(*columns, name).mapInArrow(cut, documents.schema)
     return touched.unionByName(with_ids(documents, facts, keep=False))
 
 

@@ -13,6 +13,8 @@ from tickerflow.llm.wordids import slices
 
 STEM = 5
 SPANS = "array<struct<start:int,end:int>>"
+#: Bytes of text scored at once, each taking about 50 bytes of a worker's memory meanwhile.
+SCORED = 2_000_000
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +163,7 @@ def with_toxicity(documents: DataFrame, tagger: ToxicTagger) -> DataFrame:
     tagger = documents.sparkSession.sparkContext.broadcast(tagger)
 
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SCORED):
             texts = [t or "" for t in batch["text"].to_pylist()]
             words, logit, score = tagger.value.score(texts)
             spans = [[] for _ in texts]
