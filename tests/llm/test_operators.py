@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
+import weakref
 import zlib
 
 import numpy as np
@@ -202,6 +204,15 @@ def test_word_encoder_holds_on_to_few_words(monkeypatch):
     assert own.encode([text]) == ids == [own._library(text)]
 
 
+def test_an_encoder_goes_when_it_is_unused(monkeypatch):
+    monkeypatch.setattr(wordids, "UNUSED", 0.5)
+    path = os.path.join(TOKENIZERS, "./word_bpe_49k.json")
+    own = weakref.ref(wordids.encoder(path))
+    assert wordids.encoder(path) is own()
+    time.sleep(2)
+    assert own() is None and wordids.encoder(path).encode(["a b"])[0]
+
+
 def test_pieces_equal_the_library(spark, documents):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     assert not pieces.library_differences(documents, path).count()

@@ -7,6 +7,8 @@ import gc
 import itertools
 import os
 import string
+import threading
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +19,8 @@ import pyarrow.compute as pc
 REMEMBERED = 300_000
 #: How many stay when there are more: those met first, as most common words are.
 KEPT = 100_000
+#: Seconds after its last text when a worker drops an encoder, which holds 100 MB and more.
+UNUSED = 10
 PUNCTUATION = string.punctuation
 #: By byte: printed ASCII characters, and what surely begins a visible character. 0xC2 and 0xE1 to 0xE3 begin all wide spaces.
 PRINTED = np.isin(np.arange(256), np.arange(33, 127))
@@ -49,6 +53,7 @@ class WordEncoder:
         self.lower = normal is not None and normal.normalize_str("A") == "a"
         self.spaced = self._library(" a") != self._library("a")  # else white space is dropped
         self.known: dict[str, bytes] = {}
+        self.used = time.monotonic()
 
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
@@ -136,6 +141,7 @@ class WordEncoder:
             if len(self.known) > REMEMBERED:
                 self.known = dict(itertools.islice(self.known.items(), KEPT))
         finally:
+            self.used = time.monotonic()
             if collecting:
                 gc.enable()
         ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(cuts, at)].tolist()
@@ -159,10 +165,23 @@ def _word_ends(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return (first + n_letters)[one_turn]
 
 
-@functools.lru_cache
+_encoders: dict[str, WordEncoder] = {}
+
+
 def encoder(path: str) -> WordEncoder:
-    """This process's encoder for a vocabulary file; workers keep it between tasks."""
-    return WordEncoder(path)
+    """This process's encoder for a vocabulary file; workers keep it between tasks, but not for long once they do other work."""
+    own = _encoders.get(path)
+    if own is None:
+        own = _encoders[path] = WordEncoder(path)
+        threading.Thread(target=_forget_unused, args=(path,), daemon=True).start()
+    return own
+
+
+def _forget_unused(path: str) -> None:
+    while (left := _encoders[path].used + UNUSED - time.monotonic()) > 0:
+        time.sleep(left)
+    del _encoders[path]
+    pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, chars: int = 4_000_000) -> Iterator[pa.RecordBatch]:
