@@ -47,6 +47,19 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, t, i, "x") for i, t in texts], "doc_id long, text string, start long, id string")
 
 
+def test_sets_filed_together_are_found_without_a_shuffled_row_for_each(spark):
+    rng = random.Random(3)
+    units = [(rng.randrange(-400, 400), [rng.getrandbits(64) - (1 << 63) if rng.random() < 0.7 else k - 9 for k in range(5)]) for _ in range(900)]
+    units += [(7000, [1 << 62, -1]), (7000, [1 << 62, -1]), (7001, [])]
+    files = {}
+    for i, places in units:
+        for place in places:
+            files.setdefault(place, set()).add(i)
+    found = passages._filed_together(spark.createDataFrame(units, "id long, files array<long>"))
+    assert sorted(tuple(r) for r in found.collect()) == sorted({(min(ids), i) for ids in files.values() if len(ids) > 1 for i in ids})
+    assert "hashpartitioning(file" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 110)] + [(50, 50), (None, 3), (201, 200), (200, 202), (202, 201)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

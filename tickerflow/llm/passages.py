@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ LEAST_WORDS = 8
 #: MinHash values that name a file: one alone would gather all paragraphs with a common phrase.
 VALUES = 2
 CELL_SETS = 1000
+#: Pairs of file and set that a task sorts at once, 16 bytes each.
+LISTED = 1_000_000
 #: Places in code points and in words; ``rest`` counts the words left out just before, ``rest_print`` stands for them.
-UNITS = "doc_id long, start int, end int, first_word int, last_word int, rest int, rest_print long, id long, n int, files array<long>"
+UNITS = "doc_id long, start int, end int, first_word int, last_word int, rest int, rest_print long, id long, files array<long>"
 PARAGRAPH_END = re.compile(r"[.!?\n]+\s*")
 WORD = re.compile(r"\S+")
 #: Words up to which a sentence, and a run of short lines or sentences, stays whole.
@@ -57,22 +61,19 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: flo
     percent = round(similarity * 100, 9)
     bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity**VALUES))
     units = saved(texts.mapInArrow(_units(bands), UNITS), "paragraphs")
-    files = units.select(F.explode("files").alias("file"), "id", "n")
-    shared = files.groupBy("file").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    sets_of = _joined(files, saved(shared.select("file", "first"), "shared-files"), "file").select("first", "id", "n")
-    sets_of = saved(sets_of.distinct(), "filed-sets")
+    sets_of = saved(_filed_together(units.select("id", "files")), "filed-sets")
 
     compared = saved(sets_of.select("id").distinct(), "compared-sets")
     equal = units.groupBy("id").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    wanted = saved(equal.select("id").union(compared).distinct(), "shared-sets")
-    units = saved(_joined(units.drop("files", "n"), wanted, "id"), "shared-paragraphs")
-    holders = saved(_joined(units.select("id", "doc_id"), compared, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id")), "set-holders")
+    wanted = equal.select("id").union(compared).distinct()
+    units = saved(units.drop("files").join(wanted, "id"), "shared-paragraphs")
+    holders = saved(units.join(compared, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id")), "set-holders")
     full = _joined(with_ids(texts, holders).mapInArrow(_sets, "id long, shingles array<long>"), compared, "id")
     full = saved(full.dropDuplicates(["id"]), "paragraph-sets")
     stars = sets_of.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = saved(confirmed(stars, full, percent), "links")
     groups = saved(components(links), "paragraph-groups")
-    more = saved(links_between_groups(_in_cells(sets_of), groups, full, percent), "more-links")
+    more = saved(links_between_groups(_in_cells(sets_of.join(full.select("id", F.size("shingles").alias("n")), "id")), groups, full, percent), "more-links")
     if more.take(1):
         groups = saved(components(links.unionByName(more)), "paragraph-groups")
 
@@ -94,6 +95,45 @@ def _joined(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys, key)
 
 
+def _filed_together(units: DataFrame) -> DataFrame:
+    """``first, id`` for the sets of each file that holds different ones; ``first`` is the smallest.
+
+    Nearly all files hold one set.  To find the others all must be shuffled, so they
+    travel in long lists, which take much less room than a row for each.
+    """
+    bins = 16 * int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches):
+        held, size = [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                files = pc.list_flatten(batch["files"]).to_numpy().view(np.uint64)
+                held.append((files, batch["id"].to_numpy().repeat(pc.list_value_length(batch["files"]).to_numpy())))
+                size += len(files)
+            if size > LISTED or batch is None and size:
+                yield _lists(*map(np.concatenate, zip(*held)), bins)
+                held, size = [], 0
+
+    lists = units.mapInArrow(run, "bin int, files array<long>, ids array<long>").repartition("bin")
+    files = lists.select("bin", F.inline(F.arrays_zip("files", "ids")).alias("file", "id"))
+    file = Window.partitionBy("file", "bin")
+    files = files.select("id", F.min("id").over(file).alias("first"), F.max("id").over(file).alias("last"))
+    return files.where("first < last").select("first", "id").distinct()
+
+
+def _lists(files: np.ndarray, ids: np.ndarray, bins: int) -> pa.RecordBatch:
+    """Different pairs of file and set, in one row per bin; a file is always in the same bin."""
+    order = np.lexsort((ids, files))
+    files, ids = files[order], ids[order]
+    new = np.append(True, (files[1:] != files[:-1]) | (ids[1:] != ids[:-1]))
+    files, ids = files[new], ids[new]
+    place = (files >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    ends = np.append(starts, len(files)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(ends, x) for x in (files.view(np.int64), ids)]
+    return pa.RecordBatch.from_arrays([pa.array(place[starts].astype(np.int32)), *lists], names=["bin", "files", "ids"])
+
+
 def _in_cells(filed: DataFrame) -> DataFrame:
     """``filed`` without files of two sets, which are compared already, and with many small files in one cell."""
     sizes = filed.groupBy("first").agg(F.count("*").alias("size")).where("size > 2")
@@ -179,8 +219,7 @@ def _units(bands: int):
             values = mixed(signatures(hashes, starts, bands * VALUES) + np.arange(bands * VALUES, dtype=np.uint64))
             files = mixed(values.reshape(-1, bands, VALUES).sum(axis=2)).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, files.size + 1, bands, dtype=np.int32), files.ravel())
-            sizes = np.diff(np.append(starts, len(hashes))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *places, pa.array(table[:, 6]), pa.array(_prints(hashes, starts)), pa.array(sizes), lists], names=[c.split()[0] for c in UNITS.split(", ")])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(table[:, 0])), *places, pa.array(table[:, 6]), pa.array(_prints(hashes, starts)), lists], names=[c.split()[0] for c in UNITS.split(", ")])
 
     return run
 
