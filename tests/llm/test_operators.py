@@ -226,6 +226,19 @@ def test_an_encoder_goes_when_it_is_unused(monkeypatch):
     assert own() is None and wordids.encoder(path).encode(["a b"])[0]
 
 
+def test_freed_memory_goes_back_between_slices():
+    def resident() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    batch, held = pa.record_batch({"text": ["x" * 1000] * 3}), []
+    for _ in wordids.slices(iter([batch]), "text", 1000):
+        held.append(resident())
+        work = [pa.array(range(k, k + 10_000)) for k in range(3000)]  # about 240 MB
+        del work
+    assert len(held) == 3 and max(held) - held[0] < 60
+
+
 def test_pieces_equal_the_library(spark, documents):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     assert not pieces.library_differences(documents, path).count()

@@ -18,6 +18,8 @@ SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 COLUMNS = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in SCHEMA.split(", ")])
 SENTENCE_CUT, FORCED_CUT, SEQUENCE = 8, 256, 8
 TOKENS_AT_ONCE = 1_000_000
+#: Bytes of text encoded at once, each taking about 10 bytes of a worker's memory meanwhile.
+ENCODED = 2_000_000
 
 
 def packed(documents: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1) -> DataFrame:
@@ -41,7 +43,7 @@ def packed(documents: DataFrame, vocabulary: str, size: int = 2048, end_id: int
     def run(batches):
         pack = _Packer(vocabulary, size, (TaskContext.get().partitionId() if TaskContext.get() else 0) << 40)
         tail = np.array([end_id], pack.encoder.dtype)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), pack.encoder.encode(batch["text"])):
                 pack.add(doc_id, np.concatenate([np.frombuffer(ids, pack.encoder.dtype), tail]))
                 if pack.waiting >= TOKENS_AT_ONCE:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import functools
 import gc
 import itertools
@@ -181,15 +183,29 @@ def _forget_unused(path: str) -> None:
     while (left := _encoders[path].used + UNUSED - time.monotonic()) > 0:
         time.sleep(left)
     del _encoders[path]
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Hands freed memory back to the system.
+
+    Arrow and the C library keep it otherwise, and workers stay while other steps need the room.
+    """
     pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError):  # only glibc has it
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, chars: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each part holds about ``chars`` bytes of text, one row at least."""
+    """The batches cut so that each part holds about ``chars`` bytes of text, one row at least.
+
+    What the work on a part has freed goes back to the system before the next one.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + chars, "right")))
             yield batch.slice(at, upto - at)
+            give_back_memory()
             at = upto
